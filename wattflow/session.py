@@ -47,11 +47,13 @@ def storage_root(spark: SparkSession) -> str:
     a fresh folder of its own, which also becomes its checkpoint folder; a
     cluster session must name a shared folder.
     """
+    sc = spark.sparkContext
     for key in (STORAGE_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
+            if not sc.getCheckpointDir():
+                sc.setCheckpointDir(f"{value.rstrip('/')}/checkpoints")
             return value.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
