@@ -92,7 +92,7 @@ def three_decimals(value) -> Column:
     when used in a CSV line.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.format_string("%.3f", F.round(v.cast("decimal(38,10)"), 3))
+    return F.round(v.cast("decimal(38,10)"), 3).cast("decimal(38,3)").cast("string")
 
 
 def readings_csv_lines(readings: DataFrame) -> DataFrame:

@@ -1,0 +1,200 @@
+"""Consumers of the staged plug-average stream.
+
+All plugs' averages of a slice are emitted by the producer in the same
+micro-batch (they close at the same watermark), so house sums can be taken
+per batch.  Do not cap files per trigger on these consumers: a slice's plugs
+must not be split across batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+from wattflow.config import (DATASET_START, HOUSE_KEY, PLUG_KEY, SECONDS_PER_DAY,
+                             THRESHOLD_PERCENT, UNIT_SCALE, key_columns)
+from wattflow.functions.alert_json import encode_alerts
+from wattflow.operators import averages as avg
+from wattflow.operators import forecasts as fc
+from wattflow.operators.anomalies import ALL_CHECKS
+from wattflow.schemas import HOUSE_ALERT_TYPE, PLUG_ALERT_TYPE
+from wattflow.sources.stores import insert_if_absent, read_store
+
+
+def house_sums_of(plug_rows: DataFrame, scale=UNIT_SCALE) -> DataFrame:
+    """House values of a batch of plug averages in the stored layout."""
+    slices = avg.from_average_table(plug_rows)
+    return avg.as_average_table(avg.house_slice_sums(slices, scale))
+
+
+def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
+                       house_forecasts: str, dataset_start: int = DATASET_START,
+                       scale=UNIT_SCALE, lookback_days: int | None = None):
+    """``foreachBatch`` function: store averages, then forecast from the stores.
+
+    Averages of the batch are stored first (insert-if-absent, stored rows
+    win), so a micro-batch spanning several days finds its own earlier days
+    in the history.  The history is read afresh from the store in every
+    batch, limited to the batch's widths and to days before its latest
+    target (and to ``lookback_days`` when given).  Every write is
+    insert-if-absent, so a retried batch adds only what is missing.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        plugs = batch.select("window_size", "timestamp", *PLUG_KEY, "average_load").persist()
+        try:
+            houses = house_sums_of(plugs, scale)
+            plug_key = ["window_size", "timestamp", *PLUG_KEY]
+            house_key = ["window_size", "timestamp", *HOUSE_KEY]
+            insert_if_absent(plugs, plug_store, plug_key, "average_load")
+            insert_if_absent(houses, house_store, house_key, "average_load")
+            bounds = batch.agg(F.min(F.unix_seconds("timestamp")).alias("lo"),
+                               F.max(F.unix_seconds("timestamp")).alias("hi")).first()
+            if bounds["hi"] is None:
+                return
+            sizes = [r["window_size"] for r in batch.select("window_size").distinct().collect()]
+            last_day = (bounds["hi"] + 2 * 120 * 60) // SECONDS_PER_DAY
+            for level, rows, store, out, key in (
+                    ("plug", plugs, plug_store, plug_forecasts, plug_key),
+                    ("house", houses, house_store, house_forecasts, house_key)):
+                history = batch.sparkSession.read.parquet(store).filter(
+                    F.col("window_size").isin(sizes)
+                    & (F.col("day") <= F.date_from_unix_date(F.lit(int(last_day)))))
+                if lookback_days is not None:
+                    first_day = bounds["lo"] // SECONDS_PER_DAY - int(lookback_days) - 1
+                    history = history.filter(F.col("day") >= F.date_from_unix_date(F.lit(int(first_day))))
+                hist = avg.from_average_table(history.drop("day"))
+                forecasts = fc.online_forecast(avg.from_average_table(rows), key_columns(level),
+                                               dataset_start, history=hist,
+                                               lookback_days=lookback_days)
+                insert_if_absent(avg.as_average_table(forecasts, value="forecast_load"), out, key,
+                                 "forecast_load")
+        finally:
+            plugs.unpersist()
+    return run
+
+
+ALERT_OUTPUT = T.StructType([
+    T.StructField("type", T.StringType()), T.StructField("anomaly_type", T.StringType()),
+    T.StructField("window_size", T.IntegerType()), T.StructField("timestamp", T.LongType()),
+    T.StructField("house_id", T.IntegerType()), T.StructField("household_id", T.IntegerType()),
+    T.StructField("plug_id", T.IntegerType()), T.StructField("value", T.DoubleType()),
+    T.StructField("avg", T.DoubleType()), T.StructField("min", T.DoubleType()),
+    T.StructField("max", T.DoubleType()), T.StructField("threshold_percent", T.IntegerType()),
+])
+
+BASELINE_STATE = T.StructType([
+    T.StructField("base_min", T.DoubleType()), T.StructField("base_max", T.DoubleType()),
+    T.StructField("units", T.LongType()), T.StructField("count", T.LongType()),
+    T.StructField("last_slice", T.LongType()),
+])
+
+
+def _units(values: np.ndarray, scale) -> np.ndarray:
+    return np.floor(values * float(scale) + 0.5).astype(np.int64)
+
+
+class BaselineProcessor(StatefulProcessor):
+    """Check-then-update of one ``(window_size, key)`` baseline per group.
+
+    The state holds the minimum, maximum, fixed-point sum and count of all
+    earlier non-zero values, plus the last slice seen.  Rows arrive
+    unordered, so each batch's slices are sorted first; at house level the
+    plug averages of a slice are summed before the check.  Slices at or
+    before the last one seen are ignored, which keeps a replay harmless.
+    """
+
+    def __init__(self, level: str, pct: int = THRESHOLD_PERCENT,
+                 checks: Sequence[str] = ALL_CHECKS, scale=UNIT_SCALE):
+        self.level = level
+        self.pct = int(pct)
+        self.checks = tuple(c for c in ALL_CHECKS if c in set(checks))
+        self.scale = scale
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("baseline", BASELINE_STATE)
+
+    def _slices(self, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.assign(slice=rows["timestamp"].astype("int64"))
+        if self.level == "house":
+            rows = rows.assign(_u=_units(rows["average_load"].to_numpy(), self.scale))
+            grouped = rows.groupby("slice", as_index=False)["_u"].sum()
+            grouped["average_load"] = grouped["_u"].astype("float64") / float(self.scale)
+            rows = grouped
+        return rows.sort_values("slice")[["slice", "average_load"]]
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        slices = self._slices(pd.concat(list(rows), ignore_index=True))
+        if self.state.exists():
+            b_min, b_max, units, count, last = self.state.get()
+        else:
+            b_min, b_max, units, count, last = None, None, 0, 0, None
+        out = []
+        pct = self.pct
+        for t, v in zip(slices["slice"].tolist(), slices["average_load"].tolist()):
+            if last is not None and t <= last:
+                continue
+            last = t
+            if v == 0.0:
+                continue
+            if count > 0:
+                b_avg = units / (count * float(self.scale))
+                fired = {
+                    "MAX": b_max != 0 and v - b_max >= b_max * pct / 100,
+                    "AVG": b_avg != 0 and v - b_avg >= b_avg * pct / 100,
+                    "MIN": b_min != 0 and b_min - v >= b_min * pct / 100,
+                }
+                for check in self.checks:
+                    if fired[check]:
+                        out.append((check, t, v, b_avg, b_min, b_max))
+                b_min, b_max = min(b_min, v), max(b_max, v)
+            else:
+                b_min = b_max = v
+            units += int(np.floor(v * float(self.scale) + 0.5))
+            count += 1
+        self.state.update((b_min, b_max, int(units), int(count), last))
+        if out:
+            yield self._alerts(key, out)
+
+    def _alerts(self, key, fired) -> pd.DataFrame:
+        plug = self.level == "plug"
+        w = int(key[0])
+        house = int(key[1])
+        household = int(key[2]) if plug else None
+        plug_id = int(key[3]) if plug else None
+        frame = pd.DataFrame(fired, columns=["anomaly_type", "timestamp", "value", "avg", "min", "max"])
+        frame.insert(0, "type", PLUG_ALERT_TYPE if plug else HOUSE_ALERT_TYPE)
+        frame.insert(2, "window_size", w)
+        frame.insert(4, "house_id", house)
+        frame.insert(5, "household_id", pd.array([household] * len(frame), dtype="Int32"))
+        frame.insert(6, "plug_id", pd.array([plug_id] * len(frame), dtype="Int32"))
+        frame["threshold_percent"] = self.pct
+        return frame
+
+    def close(self) -> None:
+        pass
+
+
+def anomaly_stream(plug_averages: DataFrame, level: str, pct: int = THRESHOLD_PERCENT,
+                   checks: Sequence[str] = ALL_CHECKS, scale=UNIT_SCALE) -> DataFrame:
+    """Typed alerts of a stream of staged plug averages at ``level``.
+
+    Grouped by ``(window_size, key)``; at house level the group is the house,
+    and the processor sums its plugs per slice.
+    """
+    key = key_columns(level)
+    rows = plug_averages.select("window_size", *key, F.unix_seconds("timestamp").alias("timestamp"),
+                                "average_load")
+    return rows.groupBy("window_size", *key).transformWithStateInPandas(
+        statefulProcessor=BaselineProcessor(level, pct, checks, scale),
+        outputStructType=ALERT_OUTPUT, outputMode="Append", timeMode="None")
+
+
+def encoded_alert_stream(alerts: DataFrame) -> DataFrame:
+    """Alert stream as ``(channel, payload)`` for the channel folders."""
+    return encode_alerts(alerts)
