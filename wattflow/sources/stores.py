@@ -59,4 +59,8 @@ def insert_if_absent(new: DataFrame, path: str, key: Sequence[str], value: str)
         stored = (spark.read.parquet(path).filter(F.col("day").isin(touched))
                   .select(*key))
         batch = batch.join(stored, key, "left_anti")
-    batch.write.mode("append").partitionBy(*PARTITIONS).parquet(path)
+    # Rebalance on the partition columns: AQE then writes few files per
+    # (window_size, day) folder and splits the large ones (width 1 alone holds
+    # about two thirds of all slice rows), instead of every task writing a
+    # small file into every folder.
+    batch.hint("rebalance", *PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(path)
