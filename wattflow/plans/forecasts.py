@@ -19,13 +19,13 @@ def split_averages(spark: SparkSession, folder: str, level: str, train_end: int
                    windows=WINDOWS, scale=UNIT_SCALE) -> tuple[DataFrame, DataFrame]:
     """``(train, test)`` slice tables at ``level``, split on raw rows at ``train_end``.
 
-    Both come from one aggregation with ``split`` in the key; Spark reuses its
-    shuffle for the two filtered branches.
+    The split is two plain time filters, which reach the Parquet scans, so
+    each side reads only the row groups of its own period.
     """
-    loads = avg.with_split(loads_of(spark, folder), train_end)
-    both = avg.slice_averages(loads, level, windows, scale, by=("split",))
-    train = both.filter(F.col("split") == "train").drop("split")
-    test = both.filter(F.col("split") == "test").drop("split")
+    loads = loads_of(spark, folder)
+    early = F.col("timestamp") < F.lit(int(train_end))
+    train = avg.slice_averages(loads.filter(early), level, windows, scale)
+    test = avg.slice_averages(loads.filter(~early), level, windows, scale)
     return train, test
 
 
