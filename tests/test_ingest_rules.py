@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from decimal import ROUND_HALF_UP, Decimal
 
 from wattflow.functions import messages as msg
 from wattflow.functions.alert_json import decode_alerts, encode_alerts
@@ -109,3 +110,25 @@ def test_alerts_round_trip(spark):
     assert payloads[1]["householdId"] is None and "plugId" in payloads[1]
     back = decode_alerts(encoded, keep=()).collect()
     assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
+
+
+def test_csv_files_round_trip(spark, tmp_path):
+    rows = [(1, 100, 5.0, 1, 0, 0, 0), (2, 101, -0.25, 0, 1, 2, 3), (3, 102, 1.2345, 1, 4, 5, 6),
+            (3, 102, 1.2345, 1, 4, 5, 6)]
+    df = spark.createDataFrame(rows, READINGS)
+    path = str(tmp_path / "csv")
+    rl.write_reading_csv(df, path)
+    back = sorted(map(tuple, rl.read_reading_files(spark, path).collect()))
+    def half_up(v):
+        return float(Decimal(repr(v)).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP))
+
+    assert back == sorted((i, t, half_up(v), p, a, b, c) for i, t, v, p, a, b, c in rows)
+
+
+def test_csv_files_strict_failure_names_the_file(spark, tmp_path):
+    import pytest
+    folder = tmp_path / "bad"
+    folder.mkdir()
+    (folder / "house-7.csv").write_text("1,100,5.000,1,0,0,0\n2,100,n/a,1,0,0,0\n")
+    with pytest.raises(Exception, match="house-7.csv"):
+        rl.read_reading_files(spark, str(folder)).collect()
