@@ -35,7 +35,8 @@ def house_sums_of(plug_rows: DataFrame, scale=UNIT_SCALE) -> DataFrame:
 
 def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
                        house_forecasts: str, dataset_start: int = DATASET_START,
-                       scale=UNIT_SCALE, lookback_days: int | None = None):
+                       scale=UNIT_SCALE, lookback_days: int | None = None,
+                       forecasts: bool = True):
     """``foreachBatch`` function: store averages, then forecast from the stores.
 
     Averages of the batch are stored first (insert-if-absent, stored rows
@@ -44,6 +45,7 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
     batch, limited to the batch's widths and to days before its latest
     target (and to ``lookback_days`` when given).  Every write is
     insert-if-absent, so a retried batch adds only what is missing.
+    ``forecasts=False`` only stores the averages.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
         plugs = batch.select("window_size", "timestamp", *PLUG_KEY, "average_load").persist()
@@ -53,6 +55,8 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
             house_key = ["window_size", "timestamp", *HOUSE_KEY]
             insert_if_absent(plugs, plug_store, plug_key, "average_load")
             insert_if_absent(houses, house_store, house_key, "average_load")
+            if not forecasts:
+                return
             bounds = batch.agg(F.min(F.unix_seconds("timestamp")).alias("lo"),
                                F.max(F.unix_seconds("timestamp")).alias("hi")).first()
             if bounds["hi"] is None:
