@@ -32,23 +32,21 @@ def online_forecast(averages: DataFrame, key: Sequence[str],
 
     ``averages`` are the slices to forecast from; ``history`` (default: the
     same averages) supplies the medians.  Warm-up slices
-    (``t < dataset_start + 86400``) need no median and skip the window.
+    (``t < dataset_start + 86400``) forecast their own average.  Every slice
+    is probed in the one median window and warm-up is decided afterwards:
+    splitting the slices first would put a different filter below each branch
+    and make Spark aggregate the readings once per branch.
     """
     history = averages if history is None else history
     warm = F.col("slice") < F.lit(int(dataset_start) + SECONDS_PER_DAY)
-    warmup = averages.filter(warm).select(
-        "window_size", forecast_target("slice").alias("slice"), *key,
-        F.col("average_load").alias("forecast_load"))
-    later = averages.filter(~warm)
     medians = archive_median(history, key, dataset_start,
-                             slices=later.select("window_size", "slice", *key, "average_load"),
+                             slices=averages.select("window_size", "slice", *key, "average_load"),
                              lookback_days=lookback_days, carry=("average_load",))
-    blended = (medians
-               .filter(F.col("archive_median").isNotNull())
-               .select("window_size", F.col("target").alias("slice"), *key,
-                       ((F.col("average_load") + F.col("archive_median")) / F.lit(2))
-                       .alias("forecast_load")))
-    return warmup.unionByName(blended)
+    blended = (F.col("average_load") + F.col("archive_median")) / F.lit(2)
+    return (medians
+            .filter(warm | F.col("archive_median").isNotNull())
+            .select("window_size", F.col("target").alias("slice"), *key,
+                    F.when(warm, F.col("average_load")).otherwise(blended).alias("forecast_load")))
 
 
 def expected_forecast(test_averages: DataFrame, train_averages: DataFrame,

@@ -54,10 +54,14 @@ def archive_median(averages: DataFrame, key: Sequence[str],
     """
     if slices is None:
         slices = averages.select("window_size", "slice", *key)
+    # Slices before ``dataset_start`` are nulled rather than filtered out: a
+    # filter on the slice would be pushed below the aggregation that produced
+    # ``averages`` and give the history a plan of its own, while an unfiltered
+    # history shares its shuffle with probes drawn from the same averages.
+    counted = F.when(F.col("slice") >= F.lit(int(dataset_start)), F.col("average_load"))
     history = (averages
-               .filter(F.col("slice") >= F.lit(int(dataset_start)))
                .select("window_size", *key, F.col("slice").alias("_time"),
-                       F.col("average_load").alias("_v"),
+                       counted.alias("_v"),
                        F.lit(None).cast("bigint").alias("_probe"),
                        *[F.lit(None).cast(slices.schema[c].dataType).alias(c) for c in carry]))
     probes = slices.select("window_size", *key,

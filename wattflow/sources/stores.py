@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,11 +55,23 @@ def insert_if_absent(new: DataFrame, path: str, key: Sequence[str], value: str)
     spark = new.sparkSession
     key = list(key)
     batch = new.groupBy(*key).agg(F.min(value).alias(value)).withColumn("day", day_of())
-    if _exists(spark, path):
+    if not _exists(spark, path):
+        _append(batch, path)
+        return
+    # The batch is read twice, for its days and for the write; keeping it
+    # (spilling to disk as needed) saves computing ``new`` twice.  Lost
+    # blocks are recomputed from the plan, so a lost executor costs time only.
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         touched = [r["day"] for r in batch.select("day").distinct().collect()]
         stored = (spark.read.parquet(path).filter(F.col("day").isin(touched))
                   .select(*key))
-        batch = batch.join(stored, key, "left_anti")
+        _append(batch.join(stored, key, "left_anti"), path)
+    finally:
+        batch.unpersist()
+
+
+def _append(batch: DataFrame, path: str) -> None:
     # Rebalance on the partition columns: AQE then writes few files per
     # (window_size, day) folder and splits the large ones (width 1 alone holds
     # about two thirds of all slice rows), instead of every task writing a
