@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattflow.functions.json_payloads import object_rows
 from wattflow.schemas import (ALERT_COLUMNS, ALERT_JSON_FIELDS, HOUSE_ALERT_TYPE, HOUSE_CHANNEL,
                               PLUG_CHANNEL)
 
@@ -35,13 +36,6 @@ def encode_alerts(alerts: DataFrame) -> DataFrame:
     return alerts.select(channel_of("type").alias("channel"), payload.alias("payload"))
 
 
-def parsed_object(payload="payload") -> Column:
-    """VARIANT of a payload that is a complete JSON object, else null."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(p)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-
-
 def alert_fields(variant="_v") -> list[Column]:
     """Typed alert columns read by name from an alert VARIANT."""
     v = F.col(variant) if isinstance(variant, str) else variant
@@ -51,6 +45,4 @@ def alert_fields(variant="_v") -> list[Column]:
 
 def decode_alerts(received: DataFrame, keep=("channel", "received_at")) -> DataFrame:
     """Parse alert payloads; rows whose payload is not a complete JSON object are dropped."""
-    parsed = received.select(*keep, parsed_object("payload").alias("_v")).filter(
-        F.col("_v").isNotNull())
-    return parsed.select(*keep, *alert_fields("_v"))
+    return object_rows(received, keep).select(*keep, *alert_fields("_v"))

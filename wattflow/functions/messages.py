@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattflow.functions.alert_json import parsed_object
+from wattflow.functions.json_payloads import evaluated_once, parsed_object
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INTEGER_TEXT = r"^-?[0-9]+$"
@@ -76,18 +76,6 @@ def message_fields(variant="_v") -> list[Column]:
             *[_int(v, c).alias(c) for c in HIERARCHY]]
 
 
-def evaluated_once(df: DataFrame) -> DataFrame:
-    """Pin ``df``'s columns so later filters cannot re-inline their expressions.
-
-    Catalyst pushes a filter below a projection by substituting the projected
-    expressions into the condition, which would re-run the JSON parse once per
-    reference.  A filter cannot move below a generator that produces the
-    columns it reads, so emitting the row through a one-element ``inline``
-    makes every expression above it read computed values.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def classify_messages(messages: DataFrame, keep=("seq", "payload"), load_property: int = 1) -> DataFrame:
     """Every message with its parsed fields and a ``status``.
 

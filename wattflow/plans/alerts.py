@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattflow.config import RECENT_ALERTS
 from wattflow.functions import alert_text as txt
-from wattflow.functions.alert_json import alert_fields, decode_alerts as _decode, parsed_object
+from wattflow.functions.alert_json import alert_fields, decode_alerts as _decode
+from wattflow.functions.json_payloads import object_rows
 from wattflow.sources.tables import read_table
 
 
@@ -21,9 +22,7 @@ def decode_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    return (received_alerts(spark, folder)
-            .select("channel", "payload", parsed_object("payload").alias("_v"))
-            .filter(F.col("_v").isNotNull()))
+    return object_rows(received_alerts(spark, folder), ("channel", "payload"))
 
 
 def alert_severity(spark: SparkSession, folder: str) -> DataFrame:

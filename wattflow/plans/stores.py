@@ -12,7 +12,7 @@ from wattflow.operators import forecasts as fc
 from wattflow.plans.averages import loads_of
 from wattflow.plans.forecasts import _level_sql, exact_median_sql
 from wattflow.plans.sql_common import house_sums_sql, plug_averages_sql
-from wattflow.session import fresh_path
+from wattflow.session import checkpointed, fresh_path
 from wattflow.sources.stores import insert_if_absent, read_store
 from wattflow.sources.tables import read_table
 
@@ -182,7 +182,7 @@ def backfill_expected_tables(spark: SparkSession, folder: str, out_path: str | N
     """
     out_path = out_path or fresh_path(spark, "backfill")
     loads = avg.with_split(loads_of(spark, folder), train_end)
-    plugs = avg.plug_slice_averages(loads, windows, scale, by=("split",)).drop("n").checkpoint()
+    plugs = checkpointed(avg.plug_slice_averages(loads, windows, scale, by=("split",)).drop("n"))
     houses = avg.house_slice_sums(plugs, scale, by=("split",))
     test_loads = loads.filter(F.col("split") == "test")
     latest = avg.latest_slice(test_loads, windows)

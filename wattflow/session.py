@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are designed for.  UTC only affects display and
 # string casts: all slice arithmetic runs on epoch seconds.
@@ -68,3 +68,13 @@ def storage_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the storage root for one job run."""
     return f"{storage_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df.checkpoint`` into the shared folder, resolving that folder first.
+
+    Cuts the lineage with a reliable checkpoint, so a lost executor does not
+    force recomputing everything upstream.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=eager)
