@@ -62,7 +62,7 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
             if bounds["hi"] is None:
                 return
             sizes = [r["window_size"] for r in batch.select("window_size").distinct().collect()]
-            last_day = (bounds["hi"] + 2 * 120 * 60) // SECONDS_PER_DAY
+            last_day = (bounds["hi"] + 2 * max(sizes) * 60) // SECONDS_PER_DAY
             for level, rows, store, out, key in (
                     ("plug", plugs, plug_store, plug_forecasts, plug_key),
                     ("house", houses, house_store, house_forecasts, house_key)):
@@ -73,10 +73,10 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
                     first_day = bounds["lo"] // SECONDS_PER_DAY - int(lookback_days) - 1
                     history = history.filter(F.col("day") >= F.date_from_unix_date(F.lit(int(first_day))))
                 hist = avg.from_average_table(history.drop("day"))
-                forecasts = fc.online_forecast(avg.from_average_table(rows), key_columns(level),
+                predicted = fc.online_forecast(avg.from_average_table(rows), key_columns(level),
                                                dataset_start, history=hist,
                                                lookback_days=lookback_days)
-                insert_if_absent(avg.as_average_table(forecasts, value="forecast_load"), out, key,
+                insert_if_absent(avg.as_average_table(predicted, value="forecast_load"), out, key,
                                  "forecast_load")
         finally:
             plugs.unpersist()
