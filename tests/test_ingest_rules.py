@@ -77,6 +77,16 @@ def test_strict_load_fails_on_a_bad_line(spark):
         rl.strict_readings(df).collect()
 
 
+def test_strict_check_names_the_first_bad_line(spark):
+    import pytest
+    lines = [("b.csv", 1, "1,100,5,1,0,0,0"), ("b.csv", 7, ""), ("a.csv", 9, "2,100,n/a,1,0,0,0"),
+             ("a.csv", 3, "3,100,5,1,0,0"), ("a.csv", 1, "4,100,5,1,0,0,0")]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string").repartition(3)
+    with pytest.raises(rl.MalformedLineError, match=r"a\.csv:3 \(field_count\)"):
+        rl.check_lines(df)
+    rl.check_lines(df.filter("line_no IN (1)"))
+
+
 def test_csv_lines_three_decimals(spark):
     df = spark.createDataFrame([(1, 10, 5.0, 1, 0, 0, 0), (2, 11, -0.25, 0, 1, 1, 1),
                                 (3, 12, 1.0005, 1, 0, 0, 0), (4, 13, None, 1, 0, 0, 0)], READINGS)

@@ -73,6 +73,24 @@ def strict_readings(lines: DataFrame, line_col: str = "line",
                            for k in FIELDS])
 
 
+class MalformedLineError(ValueError):
+    """A strict load met a malformed reading line."""
+
+
+def check_lines(lines: DataFrame, line_col: str = "line",
+                where=("file_name", "line_no")) -> None:
+    """Raise ``MalformedLineError`` naming the first malformed line in ``where`` order.
+
+    A distributed top-1 over the malformed lines only: one row at most
+    reaches the driver, and nothing is written when a line is bad.
+    """
+    parsed = parse_lines(lines, line_col, keep=where)
+    bad = parsed.filter(~F.col("ok")).orderBy(*where).select(*where, "reason").first()
+    if bad is not None:
+        label = ":".join(str(bad[c]) for c in where)
+        raise MalformedLineError(f"malformed reading line {label} ({bad['reason']})")
+
+
 def read_reading_files(spark: SparkSession, paths) -> DataFrame:
     """Strictly load headerless reading CSV files; a malformed line fails the load."""
     lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"),
