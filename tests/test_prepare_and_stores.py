@@ -26,6 +26,21 @@ def test_number_rows_matches_brute_force(spark):
     assert keys == sorted((t, i) for i, t in rows)
 
 
+def test_number_rows_spreads_a_hot_tie_group(spark):
+    hot = spark.range(4000).select(F.lit(7).alias("timestamp"), F.lit(1).alias("id"))
+    rest = spark.range(40).select(F.col("id").alias("timestamp"), F.col("id"))
+    df = hot.unionByName(rest)
+    numbered = number_rows(df, ["timestamp", "id"], 1, partitions=4)
+    rows = numbered.select("new_id", "timestamp", F.spark_partition_id().alias("p")).collect()
+    assert sorted(r.new_id for r in rows) == list(range(1, 4041))
+    by_ts = sorted(rows, key=lambda r: r.new_id)
+    assert [r.timestamp for r in by_ts] == sorted(r.timestamp for r in rows)
+    sizes = {}
+    for r in rows:
+        sizes[r.p] = sizes.get(r.p, 0) + 1
+    assert max(sizes.values()) < 2000
+
+
 def test_dataset_preparation_g6(spark):
     df = spark.createDataFrame([(1, 100, 1.0, 1, 0, 0, 0), (2, 101, 2.0, 0, 0, 0, 0),
                                 (5, 102, 0.2, 1, 0, 0, 0)], READINGS)

@@ -7,9 +7,11 @@ counting pass and the numbering pass see the same rows.  Per-partition counts
 -- one row per partition, a bound set by the partition count and not by the
 data -- give each partition its starting offset through a broadcast join.
 
-Range partitioning splits on sampled quantiles of the full order key, so a
-hot value of the leading column is spread across partitions whenever the
-trailing columns differ.
+Range partitioning splits on sampled quantiles of the full order key plus a
+per-row tie-breaker, so even a hot group of rows equal in every order column
+(a third of the table, say) is spread across partitions instead of landing in
+one task.  Rows equal in every order column may take their positions in
+either order, so the tie-breaker changes no defined result.
 """
 
 from __future__ import annotations
@@ -39,7 +41,12 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], first_id, name: st
     storage_root(spark)  # makes sure a checkpoint folder is set
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # The input position breaks ties; a retried map task recomputes it, and
+    # Spark reruns the consumers of a shuffle whose keys are not deterministic.
+    staged = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [*order, F.col("_tie")]
+    ranged = (staged.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+              .drop("_tie")
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()
                           - F.shiftleft(F.col("_part").cast("bigint"), _INDEX_BITS)))
