@@ -32,7 +32,7 @@ def evaluated_once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter below a projection by substituting the projected
     expressions into the condition, which would re-run the JSON parse once per
-    reference.  A filter cannot move below a generator that produces the
+    use of the column.  A filter cannot move below a generator that produces the
     columns it reads, so emitting the row through a one-element ``inline``
     makes every expression above it read computed values.
     """

@@ -18,7 +18,7 @@ from wattflow.sources.tables import read_table
 
 
 def readings_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "readings")
+    return read_table(spark, folder, "readings", spread=True)
 
 
 def loads_of(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``.
+
+    ``spread=True`` is for large tables whose rows feed CPU-heavy work (JSON
+    parsing, fanned-out aggregation): see ``spread_scan``.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_scan(df) if spread else df
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A Parquet row group is never split, so a table written as one row group
+    is scanned by one task and everything fused into that stage (parsing,
+    the map side of an aggregation) runs on one core.  Such a scan is
+    redistributed round-robin over the default parallelism; filters and
+    column pruning still reach the scan below it.  A large table arrives in
+    many splits and is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def write_parquet(df: DataFrame, path: str, partition_by=(), mode: str = "errorifexists") -> None:
