@@ -89,10 +89,16 @@ def test_strict_check_names_the_first_bad_line(spark):
 
 def test_csv_lines_three_decimals(spark):
     df = spark.createDataFrame([(1, 10, 5.0, 1, 0, 0, 0), (2, 11, -0.25, 0, 1, 1, 1),
-                                (3, 12, 1.0005, 1, 0, 0, 0), (4, 13, None, 1, 0, 0, 0)], READINGS)
+                                (3, 12, 1.0005, 1, 0, 0, 0), (4, 13, None, 1, 0, 0, 0),
+                                (5, 14, 0.00049999999999, 1, 0, 0, 0),
+                                (6, 15, -2.0004999999999, 1, 0, 0, 0),
+                                (7, 16, 123456789.0125, 1, 0, 0, 0),
+                                (8, 17, -0.0004, 1, 0, 0, 0)], READINGS)
     got = {r.id: r.line for r in rl.readings_csv_lines(df).collect()}
     assert got == {1: "1,10,5.000,1,0,0,0", 2: "2,11,-0.250,0,1,1,1",
-                   3: "3,12,1.001,1,0,0,0", 4: "4,13,,1,0,0,0"}
+                   3: "3,12,1.001,1,0,0,0", 4: "4,13,,1,0,0,0",
+                   5: "5,14,0.000,1,0,0,0", 6: "6,15,-2.000,1,0,0,0",
+                   7: "7,16,123456789.013,1,0,0,0", 8: "8,17,0.000,1,0,0,0"}
 
 
 def test_readings_round_trip_through_messages(spark):

@@ -106,11 +106,14 @@ def write_reading_csv(readings: DataFrame, path: str) -> None:
 def three_decimals(value) -> Column:
     """Text of a DOUBLE rounded half away from zero to exactly three decimals.
 
-    Rounded through DECIMAL, so ``1.0005`` gives ``1.001``; null stays empty
-    when used in a CSV line.
+    ``round`` on a DOUBLE rounds its shortest decimal text, so ``1.0005``
+    gives ``1.001`` and ``0.00049999999999`` gives ``0.000``; the rounded
+    value is then only formatted (its text has at most three decimals, so
+    the DECIMAL cast is exact).  Rounding through a fixed-scale DECIMAL first
+    would round twice.  Null stays empty when used in a CSV line.
     """
     v = F.col(value) if isinstance(value, str) else value
-    return F.round(v.cast("decimal(38,10)"), 3).cast("decimal(38,3)").cast("string")
+    return F.round(v, 3).cast("decimal(38,3)").cast("string")
 
 
 def readings_csv_lines(readings: DataFrame) -> DataFrame:
