@@ -10,7 +10,7 @@ from wattflow.config import (DATASET_START, HOUSE_KEY, PLUG_KEY, SECONDS_PER_DAY
 from wattflow.operators import averages as avg
 from wattflow.operators import forecasts as fc
 from wattflow.plans.averages import loads_of
-from wattflow.plans.forecasts import _level_sql, exact_median_sql
+from wattflow.plans.forecasts import _level_sql, exact_median_sql, expected_forecast_sql
 from wattflow.plans.sql_common import house_sums_sql, plug_averages_sql
 from wattflow.session import checkpointed, fresh_path
 from wattflow.sources.stores import insert_if_absent, read_store
@@ -297,3 +297,25 @@ u AS (SELECT * FROM blended UNION ALL SELECT * FROM warm)
 SELECT window_size::INT AS window_size, to_timestamp(slice + 2 * window_size * 60) AS timestamp,
        house_id, household_id, plug_id, forecast_load FROM u
 """
+
+
+def backfill_expected_tables_sql() -> str:
+    """The six backfill tables as one long table, from the per-level statements."""
+    parts = []
+    for level in ("plug", "house"):
+        ids = ("household_id, plug_id" if level == "plug"
+               else "NULL::INT AS household_id, NULL::INT AS plug_id")
+        parts.append(f"""
+SELECT CASE WHEN split = 'train' THEN '{level}_average' ELSE '{level}_average_expected' END
+         AS out_table,
+       window_size::INT AS window_size, to_timestamp(slice) AS timestamp, house_id, {ids},
+       average_load AS value
+FROM (WITH {_level_sql(level, by="split")} SELECT * FROM lvl)""")
+        parts.append(f"""
+SELECT '{level}_forecast_expected' AS out_table, window_size, timestamp, house_id, {ids},
+       forecast_load AS value
+FROM ({expected_forecast_sql(level)})""")
+    return "\nUNION ALL\n".join(parts)
+
+
+BACKFILL_EXPECTED_TABLES_SQL = backfill_expected_tables_sql()
