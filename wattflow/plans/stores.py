@@ -42,7 +42,7 @@ def merge_averages(spark: SparkSession, folder: str, level: str, store_path: str
     store_path = store_path or fresh_path(spark, f"{level}-average-store")
     seed_store(stored_averages(spark, folder, level), store_path, level)
     new = avg.as_average_table(avg.slice_averages(loads_of(spark, folder), level, windows, scale))
-    insert_if_absent(new, store_path, _average_key(level), "average_load")
+    insert_if_absent(new, store_path, _average_key(level), "average_load", unique_keys=True)
     return read_store(spark, store_path)
 
 
@@ -157,11 +157,11 @@ def forecast_from_stored_history(spark: SparkSession, folder: str, level: str =
     seed_store(stored_averages(spark, folder, level), store_path, level)
     new_slices = avg.slice_averages(loads_of(spark, folder), level, windows, scale)
     insert_if_absent(avg.as_average_table(new_slices), store_path, _average_key(level),
-                     "average_load")
+                     "average_load", unique_keys=True)
     history = avg.from_average_table(read_store(spark, store_path))
     out = avg.as_average_table(fc.online_forecast(new_slices, key, dataset_start, history=history),
                                value="forecast_load")
-    insert_if_absent(out, forecast_path, _average_key(level), "forecast_load")
+    insert_if_absent(out, forecast_path, _average_key(level), "forecast_load", unique_keys=True)
     return read_store(spark, forecast_path)
 
 
@@ -200,7 +200,7 @@ def backfill_expected_tables(spark: SparkSession, folder: str, out_path: str | N
         df, value = results[name]
         level = "plug" if name.startswith("plug") else "house"
         path = f"{out_path}/{name}"
-        insert_if_absent(df, path, _average_key(level), value)
+        insert_if_absent(df, path, _average_key(level), value, unique_keys=True)
         stored = read_store(spark, path)
         sub = [F.col(c) if c in stored.columns else F.lit(None).cast("int").alias(c)
                for c in ("household_id", "plug_id")]

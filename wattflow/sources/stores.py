@@ -45,16 +45,24 @@ def read_store(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     return df.select(*cols)
 
 
-def insert_if_absent(new: DataFrame, path: str, key: Sequence[str], value: str) -> None:
+def insert_if_absent(new: DataFrame, path: str, key: Sequence[str], value: str,
+                     unique_keys: bool = False) -> None:
     """Append the rows of ``new`` whose ``key`` is not stored at ``path``.
 
     Duplicate keys inside ``new`` are settled by keeping the smallest value,
-    so the outcome does not depend on row order.  The distinct days of the
-    batch (bounded by its time span) select the partitions to compare with.
+    so the outcome does not depend on row order.  ``unique_keys=True`` states
+    that ``new`` holds each key once (a slice aggregate grouped by that key),
+    which skips the settling aggregation and its shuffle.  The distinct days
+    of the batch (bounded by its time span) select the partitions to compare
+    with.
     """
     spark = new.sparkSession
     key = list(key)
-    batch = new.groupBy(*key).agg(F.min(value).alias(value)).withColumn("day", day_of())
+    if unique_keys:
+        batch = new.select(*key, value)
+    else:
+        batch = new.groupBy(*key).agg(F.min(value).alias(value))
+    batch = batch.withColumn("day", day_of())
     if not _exists(spark, path):
         _append(batch, path)
         return
