@@ -43,3 +43,27 @@ def test_later_data_never_changes_an_alert(spark, level, key):
     want = rows_of_spark(full.filter(F.col("timestamp") < F.lit(CUT)))
     assert len(got) > 0
     assert got == want
+
+
+@pytest.mark.parametrize("first", [1378159200 + 3 * 3600, 1378159200 - 2 * 3600])
+def test_time_of_day_band_keeps_every_forecast(spark, first):
+    from wattflow.streaming.consumers import time_of_day_band
+
+    slices = avg.slice_averages(_loads(spark, "sf0.001"), "plug")
+    probes = slices.filter((F.col("slice") >= first) & (F.col("slice") <= first + 4 * 3600))
+    last = first + 4 * 3600 + 2 * max(WINDOWS) * 60
+    band = time_of_day_band(first, last)
+    assert band is not None
+    stored = avg.as_average_table(slices)
+    banded = avg.from_average_table(stored.filter(band))
+    assert banded.count() < slices.count()
+    want = rows_of_spark(fc.online_forecast(probes, PLUG_KEY, history=slices))
+    got = rows_of_spark(fc.online_forecast(probes, PLUG_KEY, history=banded))
+    assert len(want) > 0
+    assert got == want
+
+
+def test_time_of_day_band_is_off_for_a_whole_day():
+    from wattflow.streaming.consumers import time_of_day_band
+
+    assert time_of_day_band(1378159200, 1378159200 + 86399) is None

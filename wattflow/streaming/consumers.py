@@ -33,6 +33,23 @@ def house_sums_of(plug_rows: DataFrame, scale=UNIT_SCALE) -> DataFrame:
     return avg.as_average_table(avg.house_slice_sums(slices, scale))
 
 
+def time_of_day_band(first: int, last: int):
+    """Condition on ``timestamp``: time of day within that of ``[first, last]``.
+
+    History only meets a forecast probe at the probe target's time of day,
+    so a batch whose targets span less than a day needs only the stored rows
+    in that band of each earlier day; the rest would never share a window
+    partition with a probe.  None when the span covers a whole day.
+    """
+    if last - first >= SECONDS_PER_DAY - 1:
+        return None
+    lo, hi = first % SECONDS_PER_DAY, last % SECONDS_PER_DAY
+    sod = F.pmod(F.unix_seconds("timestamp"), F.lit(SECONDS_PER_DAY))
+    if lo <= hi:
+        return (sod >= F.lit(lo)) & (sod <= F.lit(hi))
+    return (sod >= F.lit(lo)) | (sod <= F.lit(hi))
+
+
 def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
                        house_forecasts: str, dataset_start: int = DATASET_START,
                        scale=UNIT_SCALE, lookback_days: int | None = None,
@@ -42,8 +59,9 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
     Averages of the batch are stored first (insert-if-absent, stored rows
     win), so a micro-batch spanning several days finds its own earlier days
     in the history.  The history is read afresh from the store in every
-    batch, limited to the batch's widths and to days before its latest
-    target (and to ``lookback_days`` when given).  Every write is
+    batch, limited to the batch's widths, to days before its latest target
+    (and to ``lookback_days`` when given) and to the times of day of its
+    targets (``time_of_day_band``).  Every write is
     insert-if-absent, so a retried batch adds only what is missing.
     ``forecasts=False`` only stores the averages.
     """
@@ -62,7 +80,9 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
             if bounds["hi"] is None:
                 return
             sizes = [r["window_size"] for r in batch.select("window_size").distinct().collect()]
-            last_day = (bounds["hi"] + 2 * max(sizes) * 60) // SECONDS_PER_DAY
+            last_target = bounds["hi"] + 2 * max(sizes) * 60
+            last_day = last_target // SECONDS_PER_DAY
+            band = time_of_day_band(bounds["lo"], last_target)
             for level, rows, store, out, key in (
                     ("plug", plugs, plug_store, plug_forecasts, plug_key),
                     ("house", houses, house_store, house_forecasts, house_key)):
@@ -72,6 +92,8 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
                 if lookback_days is not None:
                     first_day = bounds["lo"] // SECONDS_PER_DAY - int(lookback_days) - 1
                     history = history.filter(F.col("day") >= F.date_from_unix_date(F.lit(int(first_day))))
+                if band is not None:
+                    history = history.filter(band)
                 hist = avg.from_average_table(history.drop("day"))
                 predicted = fc.online_forecast(avg.from_average_table(rows), key_columns(level),
                                                dataset_start, history=hist,
