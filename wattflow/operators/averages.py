@@ -102,6 +102,17 @@ def latest_slice(loads: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFram
             .select("window_size", slice_start("_max", window_seconds()).alias("max_slice")))
 
 
+def latest_of_slices(slices: DataFrame) -> DataFrame:
+    """Largest slice start per width of a slice table: ``(window_size, max_slice)``.
+
+    One row per width, so it is safe to broadcast.  Meant for materialised
+    slices (a checkpoint or a store): over a live aggregation the optimizer
+    drops the inner aggregate for ``max`` and rescans the readings, where
+    ``latest_slice`` of the loads is the cheaper plan.
+    """
+    return slices.groupBy("window_size").agg(F.max("slice").alias("max_slice"))
+
+
 def closed_slices(loads: DataFrame, windows: Sequence[int] = WINDOWS) -> DataFrame:
     """Slices closed by a stream of load readings, gaps included.
 

@@ -184,15 +184,14 @@ def backfill_expected_tables(spark: SparkSession, folder: str, out_path: str | N
     loads = avg.with_split(loads_of(spark, folder), train_end)
     plugs = checkpointed(avg.plug_slice_averages(loads, windows, scale, by=("split",)).drop("n"))
     houses = avg.house_slice_sums(plugs, scale, by=("split",))
-    test_loads = loads.filter(F.col("split") == "test")
-    latest = avg.latest_slice(test_loads, windows)
     results = {}
     for level, table in (("plug", plugs), ("house", houses)):
         train = table.filter(F.col("split") == "train").drop("split")
         test = table.filter(F.col("split") == "test").drop("split")
         results[f"{level}_average"] = (avg.as_average_table(train), "average_load")
         results[f"{level}_average_expected"] = (avg.as_average_table(test), "average_load")
-        forecast = fc.expected_forecast(test, train, key_columns(level), latest)
+        forecast = fc.expected_forecast(test, train, key_columns(level),
+                                        avg.latest_of_slices(test))
         results[f"{level}_forecast_expected"] = (avg.as_average_table(forecast, value="forecast_load"),
                                                  "forecast_load")
     frames = []
