@@ -45,3 +45,15 @@ def test_windows_are_partitioned(spark):
         plan = plan_of(job(spark, data_folder("sf0.001")))
         assert "Window [" in plan
         assert "SinglePartition" not in plan
+
+
+@pytest.mark.parametrize("job", [forecasts.plug_forecast_online, forecasts.house_forecast_online,
+                                 anomalies.encode_alerts], ids=lambda f: f.__name__)
+def test_readings_are_aggregated_once_per_query(spark, job):
+    # History and probes (or plug and house alerts) share one aggregation of
+    # the readings: the executed plan reuses its exchange.
+    df = job(spark, data_folder("sf0.001"))
+    df.collect()
+    plan = plan_of(df)
+    assert "isFinalPlan=true" in plan
+    assert "ReusedExchange" in plan
