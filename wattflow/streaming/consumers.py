@@ -72,7 +72,9 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
             plug_key = ["window_size", "timestamp", *PLUG_KEY]
             house_key = ["window_size", "timestamp", *HOUSE_KEY]
             insert_if_absent(plugs, plug_store, plug_key, "average_load")
-            insert_if_absent(houses, house_store, house_key, "average_load")
+            # House sums are grouped by their key in this batch; plug rows come
+            # from the staging files and keep the settling step.
+            insert_if_absent(houses, house_store, house_key, "average_load", unique_keys=True)
             if not forecasts:
                 return
             bounds = batch.agg(F.min(F.unix_seconds("timestamp")).alias("lo"),
