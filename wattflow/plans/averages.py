@@ -17,12 +17,14 @@ from wattflow.session import fresh_path
 from wattflow.sources.tables import read_table
 
 
-def readings_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "readings", spread=True)
+def readings_table(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    """The readings table; ``spread=False`` for reads that only take bounds or
+    project rows, where spreading a single-split scan would cost more than it saves."""
+    return read_table(spark, folder, "readings", spread=spread)
 
 
-def loads_of(spark: SparkSession, folder: str) -> DataFrame:
-    return load_readings(readings_table(spark, folder))
+def loads_of(spark: SparkSession, folder: str, spread: bool = True) -> DataFrame:
+    return load_readings(readings_table(spark, folder, spread))
 
 
 def measurements(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -105,7 +107,7 @@ FROM p
 def latest_slice(spark: SparkSession, folder: str, train_end: int = TRAIN_END,
                  windows=WINDOWS) -> DataFrame:
     """Latest test-period slice start per width: the horizon of expected forecasts."""
-    test = loads_of(spark, folder).filter(F.col("timestamp") >= F.lit(int(train_end)))
+    test = loads_of(spark, folder, spread=False).filter(F.col("timestamp") >= F.lit(int(train_end)))
     return avg.latest_slice(test, windows).select(
         F.col("window_size").cast("int").alias("window_size"),
         to_timestamp("max_slice").alias("max_timestamp"))
@@ -125,7 +127,7 @@ GROUP BY s.window_size
 def slice_columns(spark: SparkSession, folder: str, w: int = 60) -> DataFrame:
     """Slice start, forecast target, second of day and slices per day of each load reading."""
     check_windows([w])
-    return _slice_columns(loads_of(spark, folder), w)
+    return _slice_columns(loads_of(spark, folder, spread=False), w)
 
 
 SLICE_COLUMNS_SQL = """
@@ -140,7 +142,7 @@ FROM readings WHERE property = 1 AND value IS NOT NULL
 
 def closed_slices(spark: SparkSession, folder: str, windows=WINDOWS) -> DataFrame:
     """Every slice a stream of these load readings has closed, gaps included."""
-    return avg.closed_slices(loads_of(spark, folder), windows).select(
+    return avg.closed_slices(loads_of(spark, folder, spread=False), windows).select(
         F.col("window_size").cast("int").alias("window_size"),
         to_timestamp("slice").alias("timestamp"))
 
