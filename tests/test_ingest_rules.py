@@ -148,3 +148,18 @@ def test_csv_files_strict_failure_names_the_file(spark, tmp_path):
     (folder / "house-7.csv").write_text("1,100,5.000,1,0,0,0\n2,100,n/a,1,0,0,0\n")
     with pytest.raises(Exception, match="house-7.csv"):
         rl.read_reading_files(spark, str(folder)).collect()
+
+
+def test_quarantine_and_readings_cover_every_line(spark, tmp_path):
+    from tests.conftest import data_folder
+    from wattflow.plans import ingest
+
+    folder = data_folder("odd")
+    out = str(tmp_path / "lines")
+    parsed = ingest.reading_line_quarantine(spark, folder, out_path=out)
+    lines = spark.read.parquet(f"{folder}/reading_lines.parquet")
+    good = spark.read.parquet(f"{out}/readings")
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert good.count() + bad.count() == lines.count() == parsed.count()
+    assert bad.count() > 0 and bad.filter("reason IS NULL").count() == 0
+    assert bad.join(lines, ["file_name", "line_no", "line"], "left_anti").count() == 0
