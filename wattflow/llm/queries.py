@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattflow.llm import (decontamination, near_duplicates, packing, quality_rules, repeated_spans,
-                           section_tokens)
+from wattflow.llm import (decontamination, near_duplicates, packing, personal_data,
+                           quality_classifier, quality_rules, repeated_spans, section_tokens, url_rules)
 from wattflow.sources.tables import read_table
 
 
@@ -48,3 +48,36 @@ def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies or near copies of each other?"""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages may be used, judged by their urls alone?
+
+    A page's url ends in the id of the document taken from it, which links it to its label.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    labels = read_table(spark, folder, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    _, path, _ = url_rules.url_parts()
+    document = F.regexp_extract(path, r"/([0-9]{1,18})[^/0-9]*/?$", 1)
+    known = pages.withColumn("doc_id", document.try_cast("long"))
+    return url_rules.judge_urls(pages, known.join(labels, "doc_id").select("url", "bad"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where in each document is personal data, and of what kind?"""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    fixed = F.filter("spans", lambda s: s["kind"].isin(*personal_data.KINDS))
+    return found.select("doc_id", *[count(kind) for kind in personal_data.KINDS],
+                        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How good and how toxic is each document, judged from labelled ones?"""
+    return quality_classifier.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
