@@ -89,7 +89,7 @@ def fit_logistic(rows: Rows, label: np.ndarray, steps: int = 150, telling: float
     seen = np.bincount(rows.keys, minlength=FEATURES)
     positive = np.bincount(rows.keys, label[row], minlength=FEATURES)
     spread = np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    used = (seen >= max(8, 0.005 * n)) & (np.abs(positive - seen * share) >= telling * spread)
+    used = (seen >= max(8, 0.002 * n)) & (np.abs(positive - seen * share) >= telling * spread)
     kept = used[rows.keys]
     keys, row = rows.keys[kept], row[kept]
     weights, bias = np.zeros(FEATURES), float(np.log(share / (1 - share)))

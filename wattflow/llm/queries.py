@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattflow.llm import (decontamination, near_duplicates, packing, personal_data,
+from wattflow.llm import (decontamination, language_model, near_duplicates, packing, personal_data,
                            quality_classifier, quality_rules, repeated_spans, section_tokens, url_rules)
 from wattflow.sources.tables import read_table
 
@@ -81,3 +81,10 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How good and how toxic is each document, judged from labelled ones?"""
     return quality_classifier.score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely is each document, for a model that learns from six in seven of them?"""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
+    return language_model.score_documents(docs.withColumn("held_out", held_out))
