@@ -7,17 +7,19 @@ counts for a text if its weight level lies below the text's count of the shingle
 Each register keeps its earliest point.  Two texts share a register with a
 probability equal to their weighted Jaccard similarity, without bias.
 
-Bands of registers propose candidates, and the multisets of each candidate pair
-are compared exactly.  Copies are collapsed first.  In a band's bucket, texts are
-compared with one hub, not with each other; only texts that stay outside the hub's
-component are compared with the rest of the bucket, so no link between components
-is lost and large groups of near copies cost one comparison a member.
+Bands of registers propose candidates, and multisets are compared exactly.  Copies
+are collapsed first.  Texts that share a bucket of a band are compared with its hub,
+the text that meets most others, not with each other.  Only texts that stay outside
+their hub's component are then compared with all texts of that hub, as matrix
+products over blocks of about a hundred texts.  So no link between components is
+lost, and a large group of near copies yields a few rows a member, not all pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from wattflow.session import checkpointed
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5        # a pair at 0.8 shares no band with a chance of 5e-5
+BLOCK = 100                     # texts of a block when a hub's texts are compared
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -134,6 +137,68 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float = SIMILA
                     "a string, b string", text="text_a")
 
 
+def _block_links(left: pa.Table, right: pa.Table, similarity: float) -> list[tuple[str, str]]:
+    """Links between two blocks of texts, one for each text on the left and component on the right."""
+    counted = []
+    for side in (left, right):
+        grams, row = shingles(side.column("text"))
+        key, gram, owner, n = _counted(grams, row)
+        # The k-th copy of a shingle is an element of its own: multisets become sets.
+        nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        counted.append((mix(np.repeat(gram, n) + nth.astype(np.uint64) * _GOLDEN), np.repeat(owner, n)))
+    (one, row_a), (two, row_b) = counted
+    shared = np.intersect1d(one, two)
+    common = np.zeros((left.num_rows, right.num_rows), dtype=np.float32)
+    for low in range(0, len(shared), 8192):
+        part, sides = shared[low:low + 8192], []
+        for elements, row, n in ((one, row_a, left.num_rows), (two, row_b, right.num_rows)):
+            at = np.minimum(np.searchsorted(part, elements), len(part) - 1)
+            hit = part[at] == elements
+            matrix = np.zeros((n, len(part)), dtype=np.float32)
+            matrix[row[hit], at[hit]] = 1
+            sides.append(matrix)
+        common += sides[0] @ sides[1].T
+    size = np.bincount(row_a, minlength=left.num_rows)[:, None] + np.bincount(row_b, minlength=right.num_rows)[None, :]
+    near = common >= similarity * np.maximum(size - common, 1) - 1e-6
+    part_a, part_b = left.column("part").to_pylist(), right.column("part").to_pylist()
+    node_a, node_b = left.column("node").to_pylist(), right.column("node").to_pylist()
+    found = {}
+    for i, j in zip(*(x.tolist() for x in np.nonzero(near))):
+        if part_a[i] != part_b[j]:
+            found.setdefault((node_a[i], part_b[j]), node_b[j])
+    return [(a, b) for (a, _), b in found.items()]
+
+
+def _stray_links(named: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between the texts outside their hub's component and all texts of that hub.
+
+    ``named`` holds ``(node, hub, part, stray)``.  Both sides are dealt into blocks, and each
+    pair of blocks is one group of bounded size.
+    """
+    sizes = (named.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"),
+                                      F.ceil(F.count_if("stray") / BLOCK).alias("stray_blocks"))
+             .filter("stray_blocks > 0"))
+    dealt = named.join(sizes, "hub").join(texts, "node")
+    own = F.xxhash64("node", F.lit("block"))
+
+    def spread(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+    strays = (dealt.filter("stray").withColumn("i", F.pmod(own, "stray_blocks")).withColumn("j", spread("blocks"))
+              .withColumn("left", F.lit(True)))
+    others = (dealt.withColumn("j", F.pmod(own, "blocks")).withColumn("i", spread("stray_blocks"))
+              .withColumn("left", F.lit(False)))
+    columns = ["hub", "i", "j", "left", "node", "part", "text"]
+
+    def compare(group: pa.Table) -> pa.Table:
+        left = group.column("left")
+        links = _block_links(group.filter(left), group.filter(pc.invert(left)), similarity)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.string()), "b": pa.array([b for _, b in links], pa.string())})
+
+    return (strays.select(columns).union(others.select(columns)).groupBy("hub", "i", "j")
+            .applyInArrow(compare, "a string, b string"))
+
+
 def linked_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(node, component)`` for each text that has a near duplicate with other wording.
 
@@ -141,25 +206,21 @@ def linked_texts(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """
     texts = docs.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(_content_key().alias("node"), "text")
     buckets = band_buckets(texts).distinct()
-    shared = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = checkpointed(buckets.join(shared.select("bucket", "hub"), "bucket"))
-    involved = members.select("node").distinct()
-    wording = checkpointed(texts.join(involved, "node").dropDuplicates(["node"]))
-
-    to_hub = members.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = checkpointed(similar_pairs(to_hub, wording, similarity))
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    members = checkpointed(buckets.join(shared, "bucket"))
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("hub"))
+    pairs = checkpointed(members.join(hubs, "bucket").select("node", "hub").distinct())
+    wording = checkpointed(texts.join(met.select("node"), "node").dropDuplicates(["node"]))
+
+    links = checkpointed(similar_pairs(
+        pairs.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")), wording, similarity))
     parts = connected_components(links)
-
-    named = (members.join(parts, "node", "left")
-             .join(parts.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
-             .select("bucket", "node", "hub", F.coalesce("component", "node").alias("part"),
-                     F.coalesce("hub_component", "hub").alias("hub_part")))
-    named = checkpointed(named)
-    apart = named.filter("part <> hub_part").select("bucket", F.col("node").alias("a"), F.col("part").alias("part_a"))
-    rest = (apart.join(named.filter("node <> hub"), "bucket").filter("part <> part_a")
-            .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
-    more = similar_pairs(rest, wording, similarity)
-    return connected_components(links.union(more))
+    of_hub = parts.select(F.col("node").alias("hub"), F.col("component").alias("hub_part"))
+    part = F.coalesce("component", "node")
+    named = checkpointed(pairs.join(parts, "node", "left").join(of_hub, "hub", "left")
+                         .select("node", "hub", part.alias("part"), (part != F.coalesce("hub_part", "hub")).alias("stray")))
+    return connected_components(links.union(_stray_links(named, wording, similarity)))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
