@@ -7,7 +7,8 @@ single edges are never shuffled:
 1. Every window is filed under its anchor, the word k-mer with the smallest
    hash in it.  Neighbouring windows share an anchor; such a run of edges is one
    compacted path.  Equal windows have equal anchors wherever they stand.
-2. Spark groups equal paths and keeps the first source coordinate of each
+2. Paths whose anchor occurs once in the corpus cannot repeat and are dropped.
+   Spark groups the others and keeps the first source coordinate of each, its
    ``(document, start)``.  A path that starts earlier elsewhere repeats whole.
 3. Where different paths share an anchor the graph branches (a copied passage
    begins or ends there).  Only there are single edges read back from their
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattflow.llm.textcols import Words, list_values, map_text, mix, span_hashes, words_of
+from wattflow.session import checkpointed
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
@@ -142,12 +144,14 @@ def drop_repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",)) ->
     source = docs.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(keep)],
                          F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
                          F.hash("text").cast("long").bitwiseAND(F.lit(0xFFFFFFFF)).alias("print"), "text")
-    paths = _paths(source)
+    every = _paths(source)
+    repeated = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
+    paths = checkpointed(every.join(repeated, "anchor"))
 
     firsts = paths.groupBy("anchor", "path").agg(F.min(F.struct("doc", "place")).alias("first"))
     branching = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
     asked = _by_document(firsts.join(branching, "anchor").select("first.doc", "first.place"), "starts")
-    edges = _edges(source.join(asked, ["doc", "print"]).select("doc", "print", "text", "starts"))
+    edges = _edges(source.join(asked, ["doc", "print"]))
 
     marks = (_by_document(_later(paths, "path"), "paths")
              .join(_by_document(_later(edges, "edge"), "edges"), ["doc", "print"], "full"))
