@@ -24,9 +24,9 @@ def test_no_python_in_batch_plans(spark, job):
         assert marker not in plan
 
 
-def test_all_widths_share_one_shuffle(spark):
+def test_readings_are_summed_by_minute_and_then_rolled_up_once(spark):
     plan = plan_of(averages.plug_average_all_windows(spark, data_folder("sf0.001")))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 2      # minutes, then all widths together
 
 
 def test_history_lookup_pushes_filters(spark):
@@ -57,17 +57,3 @@ def test_readings_are_aggregated_once_per_query(spark, job):
     plan = plan_of(df)
     assert "isFinalPlan=true" in plan
     assert "ReusedExchange" in plan
-
-
-def test_spread_scan_only_spreads_few_splits(spark, tmp_path):
-    from wattflow.sources.tables import spread_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).coalesce(1).write.parquet(str(tmp_path / "one"))
-    one = spark.read.parquet(str(tmp_path / "one"))
-    spread = spread_scan(one)
-    assert one.rdd.getNumPartitions() == 1
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert spread_scan(many) is many

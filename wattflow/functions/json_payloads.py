@@ -11,20 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text that opens and closes as a JSON object, white space around it allowed.
-# The parser stops after the first JSON value, so the closing brace is what
-# rejects an object followed by other text.
 OBJECT_TEXT = r"(?s)^\s*\{.*\}\s*$"
 
 
 def parsed_object(payload="payload") -> Column:
     """VARIANT of a payload that is a complete JSON object, else null.
 
-    A text framed by ``{`` and ``}`` that parses as JSON is an object, so the
-    test costs one linear regex plus the parse itself, which runs only for
-    candidate objects.
+    The parser stops after the first JSON value.  Inside brackets it has to read on to
+    the end, so other text after the object fails and a second object shows up.
     """
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.when(p.rlike(OBJECT_TEXT), F.try_parse_json(p))
+    listed = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]")))
+    # The one-element array binds the parsed value, so that it is computed once.
+    alone = F.transform(F.array(listed), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "variant").isNull(), F.try_variant_get(v, "$[0]", "variant")))
+    return F.when(p.rlike(OBJECT_TEXT), F.get(alone, F.lit(0)))
 
 
 def evaluated_once(df: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from wattflow.functions.json_payloads import evaluated_once, parsed_object
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 HIERARCHY = ("plug_id", "household_id", "house_id")
 

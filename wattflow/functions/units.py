@@ -1,6 +1,6 @@
 """Fixed-point load sums.
 
-Loads are summed as BIGINT multiples of ``1 / scale`` and divided once at the
+Loads are summed as whole multiples of ``1 / scale`` and divided once at the
 end.  Integer sums are exact and associative, so a slice average is the same
 whether it is summed from raw rows or rolled up from smaller partial sums, and
 the same on any number of partitions.  ``scale=None`` means plain doubles.
@@ -16,16 +16,36 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_units(value, scale) -> Column:
-    """Round a DOUBLE column to the nearest multiple of ``1 / scale`` as BIGINT."""
+# Units are summed in two parts, multiples of HIGH and the rest below it.  Each part
+# stays far from the BIGINT limit, so sums of any realistic size are exact.
+HIGH = 2**32
+
+
+def unit_parts(value, scale) -> tuple[Column, Column]:
+    """A DOUBLE load rounded to multiples of ``1 / scale``, as ``(high, low)`` BIGINT parts.
+
+    Without a scale, the plain load and zero.
+    """
+    if scale is None:
+        return _col(value), F.lit(0).cast("bigint")
+    units = _col(value) * F.lit(float(scale)) + F.lit(0.5)
+    high = F.floor(units / F.lit(float(HIGH)))
+    return high, F.floor(units - high.cast("double") * F.lit(float(HIGH)))
+
+
+def joined_parts(high: Column, low: Column, scale) -> Column:
+    """Summed parts as one number: DECIMAL units, or a DOUBLE load without a scale."""
     if scale is None:
-        return _col(value)
-    return F.floor(_col(value) * F.lit(float(scale)) + F.lit(0.5))
+        return high
+    return high.cast("decimal(27,0)") * F.lit(HIGH).cast("decimal(10,0)") + low.cast("decimal(27,0)")
 
 
-def units_sum(value, scale) -> Column:
-    """Exact sum aggregate of a load column (BIGINT units, or DOUBLE without a scale)."""
-    return F.sum(to_units(value, scale))
+def units_sum(value, scale, over=None) -> Column:
+    """Exact sum of a load column, as an aggregate or over the window ``over``."""
+    high, low = (F.sum(part) for part in unit_parts(value, scale))
+    if over is not None:
+        high, low = high.over(over), low.over(over)
+    return joined_parts(high, low, scale)
 
 
 def units_mean(total, count, scale) -> Column:

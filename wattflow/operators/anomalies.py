@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattflow.config import HOUSE_KEY, PLUG_KEY, THRESHOLD_PERCENT, UNIT_SCALE
-from wattflow.functions.units import to_units, units_mean
+from wattflow.functions.units import units_mean, units_sum
 from wattflow.schemas import ALERT_COLUMNS, HOUSE_ALERT_TYPE, PLUG_ALERT_TYPE
 
 ALL_CHECKS = ("MAX", "AVG", "MIN")
@@ -43,7 +43,7 @@ def running_stats(averages: DataFrame, key: Sequence[str], scale=UNIT_SCALE) ->
     stats = (nonzero
              .withColumn("base_min", F.min("average_load").over(earlier))
              .withColumn("base_max", F.max("average_load").over(earlier))
-             .withColumn("_units", F.sum(to_units("average_load", scale)).over(earlier))
+             .withColumn("_units", units_sum("average_load", scale, over=earlier))
              .withColumn("base_count", F.count(F.lit(1)).over(earlier)))
     return (stats
             .withColumn("base_avg", units_mean("_units", "base_count", scale))

@@ -4,10 +4,9 @@ Plug average: plain mean of a plug's load readings in one slice (zeros,
 negatives and repeated rows count).  House value: the *sum* of its plugs'
 averages in that slice; a plug without readings adds nothing.
 
-All eight slice widths are computed in one aggregation: every reading is
-fanned out to its slice of each width inside the map-side partial aggregate,
-so there is a single shuffle of partial (sum, count) pairs instead of one
-scan and shuffle per width.  Sums are fixed-point (see ``functions.units``),
+Readings are first summed by minute; the minutes are then rolled up to the
+slices of all eight widths at once.  So a raw reading is touched once, however
+dense the data, and only (sum, count) pairs are copied to the widths.  Sums are fixed-point (see ``functions.units``),
 which makes the result independent of partitioning.
 """
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from wattflow.config import (HOUSE_KEY, PLUG_KEY, SECONDS_PER_DAY, UNIT_SCALE, WINDOWS,
                              check_windows)
 from wattflow.functions.slices import slice_start, to_timestamp, window_seconds
-from wattflow.functions.units import to_units, units_mean, units_sum, units_value
+from wattflow.functions.units import joined_parts, unit_parts, units_mean, units_sum, units_value
 
 
 def plug_slice_averages(loads: DataFrame, windows: Sequence[int] = WINDOWS,
@@ -35,11 +34,13 @@ def plug_slice_averages(loads: DataFrame, windows: Sequence[int] = WINDOWS,
     """
     windows = check_windows(windows)
     sizes = F.explode(F.array(*[F.lit(w) for w in windows])).alias("window_size")
-    fanned = loads.select(*by, "timestamp", "value", *PLUG_KEY, sizes)
-    grouped = (fanned
-               .withColumn("slice", slice_start("timestamp", window_seconds()))
+    high, low = unit_parts("value", scale)
+    minutes = (loads.groupBy(*by, slice_start("timestamp", F.lit(60)).alias("minute"), *PLUG_KEY)
+               .agg(F.sum(high).alias("_high"), F.sum(low).alias("_low"), F.count(F.lit(1)).alias("_n")))
+    grouped = (minutes.select("*", sizes)
+               .withColumn("slice", slice_start("minute", window_seconds()))
                .groupBy(*by, "window_size", "slice", *PLUG_KEY)
-               .agg(units_sum("value", scale).alias("_units"), F.count(F.lit(1)).alias("n")))
+               .agg(joined_parts(F.sum("_high"), F.sum("_low"), scale).alias("_units"), F.sum("_n").alias("n")))
     return grouped.select(*by, "window_size", "slice", *PLUG_KEY,
                           units_mean("_units", "n", scale).alias("average_load"), "n")
 

@@ -54,7 +54,7 @@ def expected_forecast(spark: SparkSession, folder: str, level: str, train_end: i
     """Expected forecasts of the test period at ``level``."""
     key = key_columns(level)
     train, test = split_averages(spark, folder, level, train_end, windows, scale)
-    test_loads = loads_of(spark, folder, spread=False).filter(
+    test_loads = loads_of(spark, folder).filter(
         F.col("timestamp") >= F.lit(int(train_end)))
     latest = avg.latest_slice(test_loads, windows)
     out = fc.expected_forecast(test, train, key, latest)

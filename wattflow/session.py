@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +80,29 @@ def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """
     storage_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Python functions of the jobs run on executors, and stateful ones also start in a
+    Python process beside the driver.  A zip of the package is added with
+    ``addPyFile`` (Spark ships it to executors) and put on the ``PYTHONPATH``
+    that the session hands to the Python processes it starts.
+    """
+    if spark.conf.get("spark.wattflow.package.shipped", "false") == "true":
+        return
+    import wattflow
+    package_dir = os.path.dirname(os.path.abspath(wattflow.__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="wattflow-pkg-"), "wattflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc = spark.sparkContext
+    sc.addPyFile(archive)
+    current = sc.environment.get("PYTHONPATH", "")
+    sc.environment["PYTHONPATH"] = archive + (os.pathsep + current if current else "")
+    spark.conf.set("spark.wattflow.package.shipped", "true")

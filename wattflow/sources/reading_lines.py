@@ -28,7 +28,7 @@ def _typed(text: Column, pattern: str, sql_type: str) -> Column:
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep=("file_name", "line_no")) -> DataFrame:
     """Parse every line: ``(*keep, ok, reason, id, ..., house_id)``; bad lines have null fields."""
-    text = F.regexp_replace(F.col(line_col), r"\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     parts = F.split(text, ",", -1)
     staged = lines.select(*keep, F.size(parts).alias("_n"), parts.alias("_p"))
     p = F.col("_p")

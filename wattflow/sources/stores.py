@@ -33,7 +33,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False                # an empty first write leaves a folder without data
 
 
 def read_store(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame | None:
@@ -41,7 +47,8 @@ def read_store(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     if not _exists(spark, path):
         return None
     df = spark.read.parquet(path)
-    cols = list(columns) if columns else [c for c in df.columns if c != "day"]
+    # Partition columns come last in the files; the stored layout starts with the width.
+    cols = list(columns) if columns else ["window_size", *(c for c in df.columns if c not in PARTITIONS)]
     return df.select(*cols)
 
 
