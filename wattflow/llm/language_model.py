@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wattflow.llm import recurrent as net
 from wattflow.llm.textcols import row_slices, words_of
-from wattflow.session import checkpointed
+from wattflow.session import checkpointed, ship_package
 
 CHUNK_BYTES = 12_000_000
 TRAINING_SHARE = 1 / 8              # of the training documents, for the recurrent weights
@@ -108,6 +108,7 @@ def score_documents(docs: DataFrame, held_out: str = "held_out") -> DataFrame:
     network's log10 probability of the text.  Null and empty texts consist of the end alone.
     Repeated rows are scored each.
     """
+    ship_package(docs.sparkSession)
     dealt = chunked(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                                 F.coalesce(F.col(held_out), F.lit(False)).alias("held_out")))
     words = checkpointed(chunk_words(dealt))

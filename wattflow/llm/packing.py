@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from wattflow.llm.textcols import row_slices
 from wattflow.llm.tokens import column_tokenizer, vocabulary_text
+from wattflow.session import ship_package
 
 WINDOW = 2048
 END_ID = 1                  # closes every document
@@ -162,5 +163,6 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
         if names:
             yield shard_rows(names, parts, sizes, sequences)[0]
 
+    ship_package(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")

@@ -19,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from wattflow.session import ship_package
+
 # Bytes of text handled at once: keeps the working arrays of a task near 100 MB.
 CHUNK_BYTES = 2_000_000
 
@@ -181,6 +183,7 @@ def map_text(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch
                     if out is not None and out.num_rows:
                         yield out
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
