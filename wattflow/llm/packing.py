@@ -1,6 +1,6 @@
 """Pack documents into training windows together with their lexical neighbours.
 
-Each task handles its documents in shards of about two million tokens and holds
+Each task handles its documents in shards of about a million tokens and holds
 one BM25 inverted index a shard.  Documents longer than a window fill whole
 windows of their own; what remains of each document waits in the index.  A seed
 opens a window, its nearest unused neighbours (by BM25 over token ids) fill it,
@@ -24,7 +24,7 @@ from wattflow.session import ship_package
 
 WINDOW = 2048
 END_ID = 1                  # closes every document
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 QUERY_TERMS = 12            # terms of a seed that look for neighbours: those with the most weight
 COMMON_SHARE = 0.1          # terms in more of a shard's documents say nothing about likeness
 K1, B = 1.2, 0.75

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 
 from wattflow.session import ship_package
 
-# Bytes of text handled at once: keeps the working arrays of a task near 100 MB.
-CHUNK_BYTES = 2_000_000
+# Bytes of text handled at once: keeps the working arrays of a task near 50 MB.
+CHUNK_BYTES = 1_000_000
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -65,7 +65,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) <= n:
-            size = max(n + 1, min(2 * len(self.up), 4 * CHUNK_BYTES))
+            size = max(n + n // 8, 1024) + 1
             steps = np.full(size, self.base, dtype=np.uint64)
             steps[0] = 1
             self.up = np.cumprod(steps, dtype=np.uint64)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from wattflow.llm.textcols import _BYTE_CODE, BLANKS, span_hashes, text_bytes
 
 VOCABULARY = "byte_bpe_50k.json"
-MAX_UNITS = 2_000_000        # distinct units remembered by a worker, about 25 bytes each
+MAX_UNITS = 1_000_000        # distinct units remembered by a worker, about 25 bytes each
 LONGEST_KEPT = 64            # bytes of a unit worth remembering
 
 
