@@ -165,6 +165,11 @@ def forecast_from_stored_history(spark: SparkSession, folder: str, level: str =
     return read_store(spark, forecast_path)
 
 
+def house_forecast_from_stored_history(spark: SparkSession, folder: str, **kw) -> DataFrame:
+    """Online forecasts of new house slices, with the stored house values as history."""
+    return forecast_from_stored_history(spark, folder, level="house", **kw)
+
+
 BACKFILL_TABLES = ("plug_average", "house_average", "plug_average_expected",
                    "house_average_expected", "plug_forecast_expected", "house_forecast_expected")
 
