@@ -23,9 +23,9 @@ from wattflow.llm.textcols import row_slices, words_of
 from wattflow.session import checkpointed, ship_package
 
 CHUNK_BYTES = 12_000_000
-TRAINING_SHARE = 1 / 32             # of the training documents, for the recurrent weights
+TRAINING_SHARE = 1 / 8              # of the training documents, for the recurrent weights
 SHARD_BYTES = 6_000_000             # text of one training shard
-PASSES = 2
+PASSES = 1
 END = -1                            # closes every document; word hashes keep clear of it
 
 
