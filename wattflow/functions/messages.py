@@ -1,7 +1,7 @@
 """Wire messages: JSON readings as the live feed delivers them.
 
-A valid load message is a JSON object where ``property`` equals 1 (as a
-number or numeric string), ``id`` and ``timestamp`` are JSON integers,
+A valid load message is a JSON object where ``property`` is 1 (a JSON integer
+or an integer string; ``1.0`` is not), ``id`` and ``timestamp`` are JSON integers,
 ``value`` is a finite number (or a string holding one, without blanks), and
 ``plug_id``, ``household_id`` and ``house_id`` are integers given as JSON
 numbers or integer strings.  Unknown fields are ignored.
@@ -52,8 +52,9 @@ def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def _long(v: Column, name: str) -> Column:
+def json_integer(variant, name: str) -> Column:
     """BIGINT of a JSON integer field, else null (quoted numbers do not count)."""
+    v = F.col(variant) if isinstance(variant, str) else variant
     return F.when(_json_type(v, name).isin(*INTEGER_TYPES),
                   F.try_variant_get(v, f"$.{name}", "bigint"))
 
@@ -70,8 +71,9 @@ def message_fields(variant="_v") -> list[Column]:
     v = F.col(variant) if isinstance(variant, str) else variant
     return [v.isNotNull().alias("_object"),
             _number(v, "property").alias("_property"),
-            _long(v, "id").alias("id"),
-            _long(v, "timestamp").alias("timestamp"),
+            _int(v, "property").alias("_kind"),
+            json_integer(v, "id").alias("id"),
+            json_integer(v, "timestamp").alias("timestamp"),
             _number(v, "value").alias("value"),
             *[_int(v, c).alias(c) for c in HIERARCHY]]
 
@@ -89,14 +91,14 @@ def classify_messages(messages: DataFrame, keep=("seq", "payload"), load_propert
     prop, value = F.col("_property"), F.col("value")
     status = (F.when(~F.col("_object"), F.lit("not_json"))
               .when(~_finite(prop), F.lit("bad_property"))
-              .when(prop != F.lit(float(load_property)), F.lit("other"))
+              .when(~F.col("_kind").eqNullSafe(F.lit(int(load_property))), F.lit("other"))
               .when(F.col("id").isNull(), F.lit("bad_id"))
               .when(F.col("timestamp").isNull(), F.lit("bad_timestamp"))
               .when(~_finite(value), F.lit("bad_value")))
     for c in HIERARCHY:
         status = status.when(F.col(c).isNull(), F.lit(f"bad_{c}"))
     classified = parsed.withColumn("status", status.otherwise(F.lit("load")))
-    return evaluated_once(classified.drop("_object", "_property"))
+    return evaluated_once(classified.drop("_object", "_property", "_kind"))
 
 
 def decode_readings(messages: DataFrame, keep=("seq",), load_property: int = 1) -> DataFrame:

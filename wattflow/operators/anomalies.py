@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattflow.config import HOUSE_KEY, PLUG_KEY, THRESHOLD_PERCENT, UNIT_SCALE
@@ -50,9 +50,8 @@ def running_stats(averages: DataFrame, key: Sequence[str], scale=UNIT_SCALE) ->
             .drop("_units"))
 
 
-def check_alerts(stats: DataFrame, pct: int = THRESHOLD_PERCENT,
-                 checks: Sequence[str] = ALL_CHECKS) -> DataFrame:
-    """One row per fired check, with ``anomaly_type`` added."""
+def fired_checks(pct: int = THRESHOLD_PERCENT, checks: Sequence[str] = ALL_CHECKS) -> Column:
+    """Array of the checks that fire on a row of ``running_stats``."""
     v, mx, av, mn = (F.col("average_load"), F.col("base_max"), F.col("base_avg"),
                      F.col("base_min"))
     p, hundred = F.lit(int(pct)), F.lit(100)
@@ -64,7 +63,13 @@ def check_alerts(stats: DataFrame, pct: int = THRESHOLD_PERCENT,
     fired = [F.when(rules[c], F.lit(c)) for c in ALL_CHECKS if c in set(checks)]
     if not fired:
         raise ValueError("no anomaly check enabled")
-    return stats.withColumn("anomaly_type", F.explode(F.array_compact(F.array(*fired))))
+    return F.array_compact(F.array(*fired))
+
+
+def check_alerts(stats: DataFrame, pct: int = THRESHOLD_PERCENT,
+                 checks: Sequence[str] = ALL_CHECKS) -> DataFrame:
+    """One row per fired check, with ``anomaly_type`` added."""
+    return stats.withColumn("anomaly_type", F.explode(fired_checks(pct, checks)))
 
 
 def alerts(averages: DataFrame, level: str, pct: int = THRESHOLD_PERCENT,

@@ -9,6 +9,7 @@ from wattflow.config import RECENT_ALERTS
 from wattflow.functions import alert_text as txt
 from wattflow.functions.alert_json import alert_fields, decode_alerts as _decode
 from wattflow.functions.json_payloads import object_rows
+from wattflow.functions.messages import json_integer
 from wattflow.sources.tables import read_table
 
 
@@ -61,6 +62,52 @@ def recent_alerts(spark: SparkSession, folder: str, k: int = RECENT_ALERTS) -> D
                       "slice_end", "channel", "payload")
 
 
+def alert_log(spark: SparkSession, folder: str) -> DataFrame:
+    """When was each alert detected, how severe is it and what does it concern?
+
+    Alerts without a time of receipt take the time in their payload.  Times are UTC,
+    whatever the session's time zone.
+    """
+    received = object_rows(received_alerts(spark, folder), ("channel", "payload", "received_at"))
+    typed = received.select("channel", "payload", "received_at", *alert_fields("_v"))
+    seconds = F.coalesce(F.unix_seconds("received_at"), "timestamp")
+    detected = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return typed.select(
+        "channel", "payload", F.coalesce(detected.cast("string"), F.lit("Unknown")).alias("detected"),
+        txt.severity_columns("anomaly_type")[0],
+        txt.scope_line("house_id", "household_id", "plug_id").alias("scope"))
+
+
+INCIDENT_KEY = ("channel", "house_id", "household_id", "plug_id")
+SEVERITIES = ("LOW", "WARNING", "HIGH")             # in rising order
+
+
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts of one plug or house that overlap or touch in time, joined into incidents.
+
+    An alert delivered twice counts once.  Alerts with the same start are combined first,
+    so a key's window holds one row per start.  A new incident begins where an alert starts
+    after the end of all earlier ones.
+    """
+    once = received_alerts(spark, folder).select("channel", "payload").distinct()
+    parsed = object_rows(once, ("channel", "payload"))
+    typed = parsed.select("channel", *alert_fields("_v"), json_integer("_v", "timestamp").alias("start"),
+                          json_integer("_v", "windowSize").alias("minutes"))
+    rank = F.array_position(F.lit(list(SEVERITIES)), txt.severity_columns("anomaly_type")[0])
+    starts = (typed.filter("start IS NOT NULL AND minutes IS NOT NULL")
+              .groupBy(*INCIDENT_KEY, "start")
+              .agg(F.max(F.col("start") + F.col("minutes") * 60).alias("end"), F.count(F.lit(1)).alias("n"),
+                   F.max(rank).alias("rank")))
+    in_order = Window.partitionBy(*INCIDENT_KEY).orderBy("start")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("start") > before, F.lit(True)).cast("int")
+    numbered = starts.withColumn("begins", begins).withColumn("incident", F.sum("begins").over(in_order))
+    return (numbered.groupBy(*INCIDENT_KEY, "incident")
+            .agg(F.timestamp_seconds(F.min("start")).alias("started"), F.timestamp_seconds(F.max("end")).alias("ended"),
+                 F.sum("n").alias("alerts"), F.element_at(F.lit(list(SEVERITIES)), F.max("rank").cast("int")).alias("severity"))
+            .drop("incident"))
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _VALID = "json_valid(payload) AND json_type(CASE WHEN json_valid(payload) THEN payload ELSE '0' END) = 'OBJECT'"
@@ -139,3 +186,30 @@ SELECT (row_number() OVER (ORDER BY slice_end DESC NULLS LAST, window_size ASC N
 FROM r
 QUALIFY rank <= 30
 """
+
+_SEVERITY = ("CASE upper(coalesce(anomaly_type, '')) WHEN 'MAX' THEN 'HIGH' WHEN 'MIN' THEN 'LOW' ELSE 'WARNING' END")
+
+ALERT_LOG_SQL = f"""
+SELECT channel, payload,
+       coalesce(strftime(coalesce(received_at, to_timestamp(timestamp)), '%Y-%m-%d %H:%M:%S'), 'Unknown') AS detected,
+       {_SEVERITY} AS severity,
+       concat_ws(' · ', 'Device ' || plug_id, 'Household ' || household_id,
+                 'House ' || coalesce(house_id::VARCHAR, 'N/A')) AS scope
+FROM ({TYPED_ALERTS_SQL})
+"""
+
+ALERT_INCIDENTS_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT channel, payload, house_id, household_id, plug_id, timestamp AS s,
+         timestamp + window_size * 60 AS e, {_SEVERITY} AS severity
+  FROM ({TYPED_ALERTS_SQL})
+  WHERE json_type(payload, '$.timestamp') IN ('BIGINT', 'UBIGINT') AND json_type(payload, '$.windowSize') IN ('BIGINT', 'UBIGINT')),
+b AS (SELECT *, coalesce(s > max(e) OVER (PARTITION BY channel, house_id, household_id, plug_id ORDER BY s, e, payload
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS begins FROM a),
+c AS (SELECT *, sum(begins::INT) OVER (PARTITION BY channel, house_id, household_id, plug_id ORDER BY s, e, payload
+                                       ROWS UNBOUNDED PRECEDING) AS incident FROM b)
+SELECT channel, house_id, household_id, plug_id, to_timestamp(min(s)) AS started, to_timestamp(max(e)) AS ended,
+       count(*) AS alerts, CASE WHEN bool_or(severity = 'HIGH') THEN 'HIGH' WHEN bool_or(severity = 'WARNING') THEN 'WARNING'
+                                ELSE 'LOW' END AS severity
+FROM c GROUP BY channel, house_id, household_id, plug_id, incident
+"""

@@ -10,7 +10,8 @@ from wattflow.config import (DATASET_START, HOUSE_KEY, PLUG_KEY, SECONDS_PER_DAY
 from wattflow.operators import averages as avg
 from wattflow.operators import forecasts as fc
 from wattflow.plans.averages import loads_of
-from wattflow.plans.forecasts import _level_sql, exact_median_sql, expected_forecast_sql
+from wattflow.plans.forecasts import (_level_sql, exact_median_sql, expected_forecast_sql, online_forecast,
+                                      online_forecast_sql)
 from wattflow.plans.sql_common import house_sums_sql, plug_averages_sql
 from wattflow.session import checkpointed, fresh_path
 from wattflow.sources.stores import insert_if_absent, read_store
@@ -56,6 +57,16 @@ def merge_house_averages(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return merge_averages(spark, folder, "house", **kw)
 
 
+def plug_forecast_merge(spark: SparkSession, folder: str, store_path: str | None = None,
+                        dataset_start: int = DATASET_START, windows=WINDOWS, scale=UNIT_SCALE) -> DataFrame:
+    """New online plug forecasts merged into the stored plug forecasts; stored rows win."""
+    store_path = store_path or fresh_path(spark, "plug-forecast-store")
+    insert_if_absent(read_table(spark, folder, "stored_plug_forecasts"), store_path, _average_key("plug"), "forecast_load")
+    new = online_forecast(spark, folder, "plug", dataset_start, windows, scale)
+    insert_if_absent(new, store_path, _average_key("plug"), "forecast_load", unique_keys=True)
+    return read_store(spark, store_path)
+
+
 def history_slice_lookup(spark: SparkSession, folder: str, w: int = 60,
                          t: int = 1378245600, days: int = 4) -> DataFrame:
     """Stored plug averages of width ``w`` at ``t - k * 86400`` for ``k = 0..days``.
@@ -234,6 +245,13 @@ SELECT n.* FROM n WHERE NOT EXISTS (SELECT 1 FROM {STORED[level]} s WHERE {on})
 MERGE_PLUG_AVERAGES_SQL = merge_averages_sql("plug")
 MERGE_HOUSE_AVERAGES_SQL = merge_averages_sql("house")
 
+PLUG_FORECAST_MERGE_SQL = f"""
+SELECT * FROM stored_plug_forecasts
+UNION ALL
+SELECT n.* FROM ({online_forecast_sql('plug')}) n
+ANTI JOIN stored_plug_forecasts s USING (window_size, timestamp, house_id, household_id, plug_id)
+"""
+
 HISTORY_SLICE_LOOKUP_SQL = """
 SELECT * FROM stored_plug_averages
 WHERE window_size = 60
