@@ -35,6 +35,7 @@ def test_message_validation_g5(spark):
         "quoted plug": (_with(plug_id="0"), "load"),
         "extra field": (_with(extra="x" * 3000), "load"),
         "work reading": (json.dumps({"property": "0"}), "other"),
+        "decimal property": (_with(property="1.0"), "other"),
         "quoted id": (_with(id="1"), "bad_id"),
         "quoted timestamp": (_with(timestamp="1377986401"), "bad_timestamp"),
         "fractional plug": (_with(plug_id=1.5), "bad_plug_id"),
@@ -53,7 +54,7 @@ def test_message_validation_g5(spark):
     for i, (name, (_, want)) in enumerate(cases.items()):
         assert got[i] == want, name
     assert msg.decode_readings(df).count() == 5
-    assert msg.rejected_messages(df).count() == len(cases) - 6
+    assert msg.rejected_messages(df).count() == len(cases) - 7
 
 
 def test_reading_line_rules(spark):

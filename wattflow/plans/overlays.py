@@ -38,7 +38,7 @@ def all_series(spark: SparkSession, folder: str, loads: DataFrame, windows=WINDO
     folder; everything expected derives from them.
     """
     plugs = checkpointed(avg.plug_slice_averages(avg.with_split(loads, train_end), windows, scale, by=("split",)).drop("n"))
-    houses = avg.house_slice_sums(plugs, scale, by=("split",))
+    houses = checkpointed(avg.house_slice_sums(plugs, scale, by=("split",)))
     if latest is None:
         latest = avg.latest_of_slices(plugs.filter("split = 'test'"))
     found = {}

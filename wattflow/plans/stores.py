@@ -199,7 +199,7 @@ def backfill_expected_tables(spark: SparkSession, folder: str, out_path: str | N
     out_path = out_path or fresh_path(spark, "backfill")
     loads = avg.with_split(loads_of(spark, folder), train_end)
     plugs = checkpointed(avg.plug_slice_averages(loads, windows, scale, by=("split",)).drop("n"))
-    houses = avg.house_slice_sums(plugs, scale, by=("split",))
+    houses = checkpointed(avg.house_slice_sums(plugs, scale, by=("split",)))
     results = {}
     for level, table in (("plug", plugs), ("house", houses)):
         train = table.filter(F.col("split") == "train").drop("split")
