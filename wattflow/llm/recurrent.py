@@ -16,6 +16,7 @@ GROUPS = FREQUENT // WIDTH
 CLASSES = GROUPS + RARE
 START = FREQUENT + RARE               # input before the first word
 STEPS = 24                            # length of a window; gradients stop at its start, the state does not
+SCORED = 8192                         # words scored together; few long documents are read in longer windows
 
 SHAPES = {"x": (START + 1, 3 * HIDDEN), "u": (HIDDEN, 3 * HIDDEN), "b": (3 * HIDDEN,),
           "c": (HIDDEN, CLASSES), "d": (CLASSES,), "f": (GROUPS, HIDDEN, WIDTH), "g": (GROUPS, WIDTH)}
@@ -48,11 +49,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def run_window(w: dict, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
     """States after each step of ``inputs (steps, lanes)``, from ``state (lanes, hidden)``."""
     h, states = state, np.empty((*inputs.shape, HIDDEN), dtype=state.dtype)
+    gate_weights, new_weights = np.ascontiguousarray(w["u"][:, :2 * HIDDEN]), np.ascontiguousarray(w["u"][:, 2 * HIDDEN:])
     for t, ids in enumerate(inputs):
         given = w["x"][ids] + w["b"]
-        gates = _sigmoid(given[:, :2 * HIDDEN] + h @ w["u"][:, :2 * HIDDEN])
+        gates = _sigmoid(given[:, :2 * HIDDEN] + h @ gate_weights)
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + (reset * h) @ w["u"][:, 2 * HIDDEN:])
+        new = np.tanh(given[:, 2 * HIDDEN:] + (reset * h) @ new_weights)
         if trace is not None:
             trace.append((h, keep, reset, new))
         h = new + keep * (h - new)
@@ -104,21 +106,26 @@ def window_gradient(flat: np.ndarray, inputs: np.ndarray, targets: np.ndarray, s
     of_states = np.zeros((targets.size, HIDDEN), dtype=flat.dtype)
     loss = -word_scores(w, states.reshape(-1, HIDDEN), targets.ravel(), (g, of_states)).mean()
     of_states = of_states.reshape(states.shape)
-    back = np.zeros_like(state)
+    slopes, back = np.empty((*inputs.shape, 3 * HIDDEN), dtype=flat.dtype), np.zeros_like(state)
+    gate_weights, new_weights = w["u"][:, :2 * HIDDEN].T.copy(), w["u"][:, 2 * HIDDEN:].T.copy()
     for t in reversed(range(len(inputs))):
         h, keep, reset, new = trace[t]
         dh = of_states[t] + back
         d_new = dh * (1 - keep) * (1 - new * new)
-        d_keep = dh * (h - new) * keep * (1 - keep)
-        through = d_new @ w["u"][:, 2 * HIDDEN:].T
-        d_reset = through * h * reset * (1 - reset)
-        d_gates = np.concatenate([d_keep, d_reset], axis=1)
-        slopes = np.concatenate([d_gates, d_new], axis=1)
-        np.add.at(g["x"], inputs[t], slopes)
-        g["b"] += slopes.sum(axis=0)
-        g["u"][:, :2 * HIDDEN] += h.T @ d_gates
-        g["u"][:, 2 * HIDDEN:] += (reset * h).T @ d_new
-        back = dh * keep + through * reset + d_gates @ w["u"][:, :2 * HIDDEN].T
+        through = d_new @ new_weights
+        slopes[t, :, :HIDDEN] = dh * (h - new) * keep * (1 - keep)
+        slopes[t, :, HIDDEN:2 * HIDDEN] = through * h * reset * (1 - reset)
+        slopes[t, :, 2 * HIDDEN:] = d_new
+        back = dh * keep + through * reset + slopes[t, :, :2 * HIDDEN] @ gate_weights
+    slopes = slopes.reshape(-1, 3 * HIDDEN)
+    before = np.concatenate([state[None], states[:-1]]).reshape(-1, HIDDEN)
+    resets = np.concatenate([reset for _, _, reset, _ in trace])
+    order = np.argsort(inputs, axis=None, kind="stable")
+    seen, first = np.unique(inputs.ravel()[order], return_index=True)
+    g["x"][seen] = np.add.reduceat(slopes[order], first)
+    g["b"][:] = slopes.sum(axis=0)
+    g["u"][:, :2 * HIDDEN] = before.T @ slopes[:, :2 * HIDDEN]
+    g["u"][:, 2 * HIDDEN:] = (resets * before).T @ slopes[:, 2 * HIDDEN:]
     return loss, gradient / targets.size, states[-1]
 
 
@@ -155,9 +162,10 @@ def document_scores(flat: np.ndarray, ids: np.ndarray, first: np.ndarray) -> np.
     lengths, starts = lengths[order], first[:-1][order]
     score = np.zeros(len(order))
     state = np.zeros((len(order), HIDDEN), dtype=flat.dtype)
-    for at in range(0, int(lengths.max(initial=0)), STEPS):
+    at, longest = 0, int(lengths.max(initial=0))
+    while at < longest:
         lanes = int(np.searchsorted(-lengths, -at, side="left"))            # longer than ``at``
-        steps = np.arange(at, min(at + STEPS, int(lengths[0])))[:, None]
+        steps = np.arange(at, min(at + max(STEPS, SCORED // lanes), longest))[:, None]
         valid = steps < lengths[:lanes]
         place = np.where(valid, starts[:lanes] + steps, 0)
         inputs = np.where(steps > 0, ids[np.maximum(place - 1, 0)], START)
@@ -165,6 +173,7 @@ def document_scores(flat: np.ndarray, ids: np.ndarray, first: np.ndarray) -> np.
         state = states[-1]
         lane = np.broadcast_to(np.arange(lanes), valid.shape)[valid]
         score[:lanes] += np.bincount(lane, word_scores(w, states[valid], ids[place[valid]]), minlength=lanes)
+        at += len(steps)
     result = np.zeros(len(order))
     result[order] = score
     return result
