@@ -63,11 +63,9 @@ def test_expected_forecast_g2(spark):
     _, loads = _g2_slices(spark)
     split = avg.with_split(loads, 1378245601)
     both = avg.slice_averages(split, "plug", [60], by=("split",))
-    train = both.filter("split = 'train'").drop("split")
-    test = both.filter("split = 'test'").drop("split")
     latest = avg.latest_slice(loads.filter(F.col("timestamp") >= 1378245601), [60])
     got = {(r.slice - T0): r.forecast_load
-           for r in fc.expected_forecast(test, train, PLUG_KEY, latest).collect()}
+           for r in fc.expected_forecast(both, PLUG_KEY, latest).collect()}
     assert got == {3 * DAY + 7200: 60}
 
 

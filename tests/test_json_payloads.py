@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from wattflow.functions.json_payloads import object_rows, parsed_object
+from wattflow.functions.json_payloads import object_rows, parsed_rows
 
 
 def test_only_complete_objects_parse(spark):
@@ -13,6 +13,7 @@ def test_only_complete_objects_parse(spark):
         ("object", '{"a": 1}'),
         ("blank_first", ' \t\n{"a": 2}\n'),
         ("empty_object", "{}"),
+        ("repeated_field", '{"a": 1, "a": 2}'),
         ("array", '[{"a": 1}]'),
         ("number", "42"),
         ("string", '"{\\"a\\": 1}"'),
@@ -23,8 +24,8 @@ def test_only_complete_objects_parse(spark):
     ]
     df = spark.createDataFrame(texts, "name string, payload string")
     got = {r["name"]: r["ok"] for r in
-           df.select("name", parsed_object("payload").isNotNull().alias("ok")).collect()}
-    assert {k for k, ok in got.items() if ok} == {"object", "blank_first", "empty_object"}
+           parsed_rows(df, ("name",)).select("name", F.col("_v").isNotNull().alias("ok")).collect()}
+    assert {k for k, ok in got.items() if ok} == {"object", "blank_first", "empty_object", "repeated_field"}
 
 
 def test_object_rows_keeps_columns_and_parses_once(spark):

@@ -60,16 +60,13 @@ def severity_columns(anomaly_type) -> list[Column]:
 def display_number(x) -> Column:
     """Display text of a number: ``N/A`` for null, whole numbers bare, else two decimals.
 
-    Two decimals round half up on the magnitude (``-1.005`` shows ``-1.00``
-    like its binary value), keeping the sign of a negative number.
+    Two decimals round the number's decimal text, halves away from zero: ``27.755``
+    shows ``27.76`` and ``-1.005`` shows ``-1.01``.  A negative number keeps its sign.
     """
     v = _col(x).cast("double")
     whole = F.floor(v).cast("double") == v
-    cents = F.floor(F.abs(v) * F.lit(100) + F.lit(0.5))
-    frac = F.concat(
-        F.when(v < 0, F.lit("-")).otherwise(F.lit("")),
-        F.floor(cents / F.lit(100)).cast("string"), F.lit("."),
-        F.lpad(F.pmod(cents, F.lit(100)).cast("string"), 2, "0"))
+    frac = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")),
+                    F.abs(v).cast("string").cast("decimal(38,2)").cast("string"))
     return (F.when(v.isNull(), F.lit("N/A"))
             .when(whole, v.cast("bigint").cast("string"))
             .otherwise(frac))

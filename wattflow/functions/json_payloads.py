@@ -40,7 +40,16 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+def parsed_rows(df: DataFrame, keep, payload: str = "payload") -> DataFrame:
+    """``(*keep, _v)`` for all rows, parsed once; ``_v`` is null unless the payload is an object.
+
+    Of a field that an object repeats, the last value counts; Spark's parser allows
+    repeated fields by a session setting, which this turns on.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return evaluated_once(df.select(*keep, parsed_object(payload).alias("_v")))
+
+
 def object_rows(df: DataFrame, keep, payload: str = "payload") -> DataFrame:
     """``(*keep, _v)`` for the rows whose payload is a JSON object, parsed once."""
-    staged = evaluated_once(df.select(*keep, parsed_object(payload).alias("_v")))
-    return staged.filter(F.col("_v").isNotNull())
+    return parsed_rows(df, keep, payload).filter(F.col("_v").isNotNull())

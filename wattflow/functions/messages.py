@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattflow.functions.json_payloads import evaluated_once, parsed_object
+from wattflow.functions.json_payloads import evaluated_once, parsed_rows
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -86,8 +86,7 @@ def classify_messages(messages: DataFrame, keep=("seq", "payload"), load_propert
     rejected), or the first failing check of ``REASONS``.
     """
     # Parse once in its own projection; the field checks then read the VARIANT.
-    staged = evaluated_once(messages.select(*keep, parsed_object("payload").alias("_v")))
-    parsed = staged.select(*keep, *message_fields("_v"))
+    parsed = parsed_rows(messages, keep).select(*keep, *message_fields("_v"))
     prop, value = F.col("_property"), F.col("value")
     status = (F.when(~F.col("_object"), F.lit("not_json"))
               .when(~_finite(prop), F.lit("bad_property"))
@@ -119,15 +118,25 @@ def rejected_messages(messages: DataFrame, keep=("seq",), load_property: int = 1
             .select(*keep, "payload", F.col("status").alias("reason")))
 
 
+def decimal_text(value: str) -> Column:
+    """Shortest text that parses back to the same DOUBLE, without an exponent.
+
+    Numbers beyond 20 digits before or 18 after the point keep their exponent.
+    """
+    v = F.col(value)
+    text = v.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(text.contains("E") & (plain.try_cast("double") == v), plain).otherwise(text)
+
+
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Readings as wire messages ``(id, payload)``; ``value``/``property`` as JSON strings.
 
-    Rows without a value are not published.  ``value`` is written with the
-    shortest text that parses back to the same double.
+    Rows without a value are not published.
     """
     payload = F.to_json(F.struct(
         F.col("id"), F.col("timestamp"),
-        F.col("value").cast("string").alias("value"),
+        decimal_text("value").alias("value"),
         F.col("property").cast("string").alias("property"),
         *[F.col(c) for c in HIERARCHY]))
     return readings.filter(F.col("value").isNotNull()).select("id", payload.alias("payload"))

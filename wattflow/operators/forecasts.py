@@ -16,12 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattflow.config import DATASET_START, SECONDS_PER_DAY
 from wattflow.functions.slices import forecast_target, second_of_day
-from wattflow.operators.medians import archive_median, time_of_day_median
+from wattflow.operators.medians import archive_median
 
 
 def online_forecast(averages: DataFrame, key: Sequence[str],
@@ -49,20 +49,25 @@ def online_forecast(averages: DataFrame, key: Sequence[str],
                     F.when(warm, F.col("average_load")).otherwise(blended).alias("forecast_load")))
 
 
-def expected_forecast(test_averages: DataFrame, train_averages: DataFrame,
-                      key: Sequence[str], latest: DataFrame) -> DataFrame:
+def expected_forecast(averages: DataFrame, key: Sequence[str], latest: DataFrame) -> DataFrame:
     """Expected forecasts ``(window_size, slice=target, *key, forecast_load)``.
 
-    ``latest`` is ``(window_size, max_slice)`` of the test period, one row per
-    width; it is broadcast (its size is bounded by the number of widths).
+    ``averages`` holds both periods, told apart by ``split`` (``train`` or ``test``).
+    Training slices meet the test slices that aim at their time of day in one window, so
+    the averages are computed and shuffled once.  ``latest`` is ``(window_size,
+    max_slice)`` of the test period, one row per width; it is broadcast (its size is
+    bounded by the number of widths).
     """
-    medians = time_of_day_median(train_averages, key)
-    probes = test_averages.select(
+    test = F.col("split") == F.lit("test")
+    placed = averages.select(
         "window_size", *key, "average_load",
-        forecast_target("slice").alias("target"))
-    probes = probes.withColumn("second_of_day", second_of_day("target"))
-    joined = probes.join(medians, ["window_size", *key, "second_of_day"], "inner")
-    bounded = joined.join(F.broadcast(latest), "window_size", "inner").filter(
+        F.when(test, forecast_target("slice")).alias("target"),
+        second_of_day(F.when(test, forecast_target("slice")).otherwise(F.col("slice"))).alias("second_of_day"))
+    history = F.when(F.col("target").isNull(), F.col("average_load"))
+    same_time = Window.partitionBy("window_size", *key, "second_of_day")
+    probes = placed.withColumn("median_load", F.median(history).over(same_time)).filter(
+        F.col("target").isNotNull() & F.col("median_load").isNotNull())
+    bounded = probes.join(F.broadcast(latest), "window_size", "inner").filter(
         F.col("target") <= F.col("max_slice"))
     return bounded.select(
         "window_size", F.col("target").alias("slice"), *key,

@@ -41,6 +41,12 @@ def _bounds_row(readings: DataFrame):
     return dataset_bounds(readings).first()
 
 
+def on_one_day(readings: DataFrame, day_end: int = DAY_END) -> DataFrame:
+    """Every reading at its own time of day on the day that ends at ``day_end``."""
+    before_end = F.pmod(F.lit(int(day_end)) - F.col("timestamp"), F.lit(SECONDS_PER_DAY))
+    return readings.withColumn("timestamp", F.lit(int(day_end)) - before_end)
+
+
 def extend_to_day_end(readings: DataFrame, day_end: int = DAY_END) -> DataFrame:
     """The readings plus one copy shifted by the data set's duration, kept up to ``day_end``.
 

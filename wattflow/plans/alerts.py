@@ -151,8 +151,7 @@ FROM alert_messages WHERE {_VALID}
 def _fmt_sql(x: str) -> str:
     return (f"CASE WHEN {x} IS NULL THEN 'N/A' WHEN floor({x}) = {x} THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) "
             f"ELSE (CASE WHEN {x} < 0 THEN '-' ELSE '' END) "
-            f"|| CAST(CAST(floor(floor(abs({x}) * 100 + 0.5) / 100) AS BIGINT) AS VARCHAR) || '.' "
-            f"|| lpad(CAST(CAST(floor(abs({x}) * 100 + 0.5) AS BIGINT) % 100 AS VARCHAR), 2, '0') END")
+            f"|| CAST(CAST(CAST(abs({x}) AS VARCHAR) AS DECIMAL(38,2)) AS VARCHAR) END")
 
 
 ALERT_DESCRIPTION_SQL = f"""

@@ -15,20 +15,6 @@ from wattflow.plans.sql_common import (WINDOW_SIZES_SQL, exact_median_sql, house
                                        plug_averages_sql)
 
 
-def split_averages(spark: SparkSession, folder: str, level: str, train_end: int = TRAIN_END,
-                   windows=WINDOWS, scale=UNIT_SCALE) -> tuple[DataFrame, DataFrame]:
-    """``(train, test)`` slice tables at ``level``, split on raw rows at ``train_end``.
-
-    The split is two plain time filters, which reach the Parquet scans, so
-    each side reads only the row groups of its own period.
-    """
-    loads = loads_of(spark, folder)
-    early = F.col("timestamp") < F.lit(int(train_end))
-    train = avg.slice_averages(loads.filter(early), level, windows, scale)
-    test = avg.slice_averages(loads.filter(~early), level, windows, scale)
-    return train, test
-
-
 def time_of_day_median(spark: SparkSession, folder: str, level: str,
                        train_end: int = TRAIN_END, windows=WINDOWS, scale=UNIT_SCALE) -> DataFrame:
     """Exact median of training averages per width, key and second of day."""
@@ -52,12 +38,10 @@ def house_time_of_day_median(spark: SparkSession, folder: str, **kw) -> DataFram
 def expected_forecast(spark: SparkSession, folder: str, level: str, train_end: int = TRAIN_END,
                       windows=WINDOWS, scale=UNIT_SCALE) -> DataFrame:
     """Expected forecasts of the test period at ``level``."""
-    key = key_columns(level)
-    train, test = split_averages(spark, folder, level, train_end, windows, scale)
-    test_loads = loads_of(spark, folder).filter(
-        F.col("timestamp") >= F.lit(int(train_end)))
-    latest = avg.latest_slice(test_loads, windows)
-    out = fc.expected_forecast(test, train, key, latest)
+    loads = loads_of(spark, folder)
+    slices = avg.slice_averages(avg.with_split(loads, train_end), level, windows, scale, by=("split",))
+    latest = avg.latest_slice(loads.filter(F.col("timestamp") >= F.lit(int(train_end))), windows)
+    out = fc.expected_forecast(slices, key_columns(level), latest)
     return avg.as_average_table(out, value="forecast_load")
 
 

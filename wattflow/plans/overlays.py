@@ -43,8 +43,8 @@ def all_series(spark: SparkSession, folder: str, loads: DataFrame, windows=WINDO
         latest = avg.latest_of_slices(plugs.filter("split = 'test'"))
     found = {}
     for level, slices in (("plug", plugs), ("house", houses)):
-        train, test = (slices.filter(F.col("split") == s).drop("split") for s in ("train", "test"))
-        forecast = fc.expected_forecast(test, train, key_columns(level), latest)
+        test = slices.filter("split = 'test'").drop("split")
+        forecast = fc.expected_forecast(slices, key_columns(level), latest)
         tables = {
             "live_load": (read_table(spark, folder, f"stored_{level}_averages"), "average_load"),
             "expected_load": (avg.as_average_table(test), "average_load"),

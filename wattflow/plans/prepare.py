@@ -78,9 +78,11 @@ def prepare_test_dataset(spark: SparkSession, folder: str, out_path: str | None
                          amplitude: float = NOISE_AMPLITUDE, seed: int = NOISE_SEED) -> DataFrame:
     """Four-day replay data set from per-house CSV lines.
 
-    Merge the house files in time order, keep the well-formed readings,
-    extend them to a full day, shift that day ``test_shift_days`` later as the
-    test day, and synthesize ``history_days`` noisy history days from it.
+    Merge the house files in time order, keep the well-formed readings, place
+    them all on one day, extend them to its end, shift that day
+    ``test_shift_days`` later as the test day, and synthesize ``history_days``
+    noisy history days from it.  So the days follow each other without overlap,
+    however many days the lines cover.
     Each stage is written under ``out_path`` (and read back), which also cuts
     the lineage between stages.  Returns the history and test days tagged
     with ``part``.
@@ -88,7 +90,7 @@ def prepare_test_dataset(spark: SparkSession, folder: str, out_path: str | None
     out_path = out_path or fresh_path(spark, "test-dataset")
     merged = merge_house_files(spark, folder, out_path=f"{out_path}/merge")
     parsed = rl.parse_lines(merged.select("file_name", "line_no", "line")).filter("ok")
-    day = _written(parsed.select(*READING_COLUMNS), f"{out_path}/day-raw")
+    day = _written(prep.on_one_day(parsed.select(*READING_COLUMNS), day_end), f"{out_path}/day-raw")
     full_day = _written(prep.extend_to_day_end(day, day_end).drop("is_copy"), f"{out_path}/day")
     test = _written(prep.shift_days(full_day, test_shift_days), f"{out_path}/test")
     history = _written(prep.synthesize_history(full_day, history_days, amplitude, seed),

@@ -206,8 +206,7 @@ def backfill_expected_tables(spark: SparkSession, folder: str, out_path: str | N
         test = table.filter(F.col("split") == "test").drop("split")
         results[f"{level}_average"] = (avg.as_average_table(train), "average_load")
         results[f"{level}_average_expected"] = (avg.as_average_table(test), "average_load")
-        forecast = fc.expected_forecast(test, train, key_columns(level),
-                                        avg.latest_of_slices(test))
+        forecast = fc.expected_forecast(table, key_columns(level), avg.latest_of_slices(test))
         results[f"{level}_forecast_expected"] = (avg.as_average_table(forecast, value="forecast_load"),
                                                  "forecast_load")
     frames = []
