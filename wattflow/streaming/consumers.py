@@ -66,9 +66,10 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
     ``forecasts=False`` only stores the averages.
     """
     def run(batch: DataFrame, batch_id: int) -> None:
-        plugs = batch.select("window_size", "timestamp", *PLUG_KEY, "average_load").persist()
+        staged = batch.select("window_size", "timestamp", *PLUG_KEY, "average_load", "in_house").persist()
         try:
-            houses = house_sums_of(plugs, scale)
+            plugs = staged.drop("in_house")
+            houses = house_sums_of(staged.filter("in_house"), scale)
             plug_key = ["window_size", "timestamp", *PLUG_KEY]
             house_key = ["window_size", "timestamp", *HOUSE_KEY]
             insert_if_absent(plugs, plug_store, plug_key, "average_load")
@@ -103,7 +104,7 @@ def store_and_forecast(plug_store: str, house_store: str, plug_forecasts: str,
                 insert_if_absent(avg.as_average_table(predicted, value="forecast_load"), out, key,
                                  "forecast_load")
         finally:
-            plugs.unpersist()
+            staged.unpersist()
     return run
 
 
@@ -212,11 +213,12 @@ def anomaly_stream(plug_averages: DataFrame, level: str, pct: int = THRESHOLD_PE
                    checks: Sequence[str] = ALL_CHECKS, scale=UNIT_SCALE) -> DataFrame:
     """Typed alerts of a stream of staged plug averages at ``level``.
 
+    Averages of a single late reading are not checked: their slice is behind the baseline.
     Grouped by ``(window_size, key)``; at house level the group is the house,
     and the processor sums its plugs per slice.
     """
     key = key_columns(level)
-    rows = plug_averages.select("window_size", *key, F.unix_seconds("timestamp").alias("timestamp"),
+    rows = plug_averages.filter("NOT late").select("window_size", *key, F.unix_seconds("timestamp").alias("timestamp"),
                                 "average_load")
     return rows.groupBy("window_size", *key).transformWithStateInPandas(
         statefulProcessor=BaselineProcessor(level, pct, checks, scale),
