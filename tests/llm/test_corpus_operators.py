@@ -142,6 +142,16 @@ def test_language_model_scores_every_row(spark, docs):
     assert all(r.n_tokens == len(words(dict(TEXTS)[r.doc_id])) + 1 and r.score < 0 for r in rows)
 
 
+def test_network_learns_from_every_training_document_in_turns(spark):
+    rows = [(i, f"w{i} " * 40, False) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    frequent = np.unique(language_model.word_codes(pa.array([t for _, t, _ in rows]))[0])
+    whole = language_model.train_network(docs, frequent)
+    for i in range(3):
+        assert not np.allclose(whole, language_model.train_network(docs.filter(f"doc_id <> {i}"), frequent))
+    assert not np.allclose(whole, language_model.train_network(docs, frequent, passes=1))
+
+
 def test_url_rules_and_mined_rules(spark):
     urls = ["http://A.net/x", "https://www.example.net/en/1", "http://example.com/de/?q", "http://example.com/en/", "x", None, "http://bad.example.io/buy/now"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

@@ -2,9 +2,10 @@
 
 The model predicts each word's class from all words before it.  Frequent words
 are then predicted within their class, rare ones (told apart by their endings)
-by how often the training documents use them.  Word counts cover all training
-documents; the recurrent weights learn from a fixed share of them, in shards
-whose weights are averaged after each pass, so both grow with the corpus.
+by how often the training documents use them.  Word counts and recurrent weights
+learn from all training documents.  The weights do so in shards and are averaged
+after each pass; the next pass starts from the average, which carries what one
+shard taught to all others.
 
 Documents are dealt into chunks of bounded size.  A chunk's distinct words are
 joined with the counts, and the counts come back to the chunk: the vocabulary as
@@ -13,6 +14,8 @@ a whole is on no machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,9 +26,8 @@ from wattflow.llm.textcols import row_slices, words_of
 from wattflow.session import checkpointed, ship_package
 
 CHUNK_BYTES = 12_000_000
-TRAINING_SHARE = 1 / 8              # of the training documents, for the recurrent weights
 SHARD_BYTES = 6_000_000             # text of one training shard
-PASSES = 1
+PASSES = 2                          # over all training documents
 END = -1                            # closes every document; word hashes keep clear of it
 
 
@@ -75,22 +77,35 @@ def chunk_words(docs: DataFrame) -> DataFrame:
         run, "chunk bigint, word bigint, kind int, n bigint")
 
 
-def train_network(docs: DataFrame, frequent: np.ndarray, share: float = TRAINING_SHARE, passes: int = PASSES) -> np.ndarray:
-    """Recurrent weights learnt from a share of the training documents, averaged over shards."""
-    some = docs.filter(~F.col("held_out")).filter(
-        F.pmod(F.xxhash64("doc_id", F.lit("network")), F.lit(1_000_000)) < int(share * 1_000_000))
-    shards = checkpointed(chunked(some.select("doc_id", "text"), SHARD_BYTES))
-    weights = net.initial_weights()
-    for turn in range(passes):
-        shared = docs.sparkSession.sparkContext.broadcast((weights, frequent, 0.01 / (1 + turn)))
+def training_shards(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``(ids,)``: the network ids of all training documents as 32-bit numbers, one row a shard."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def run(group: pa.Table) -> pa.Table:
+        codes, kinds, _ = word_codes(group.sort_by("doc_id").column("text").combine_chunks())
+        return pa.table({"ids": pa.array([_word_ids(codes, kinds, shared.value).astype("<i4").tobytes()], pa.binary())})
+
+    dealt = chunked(docs.filter(~F.col("held_out")).select("doc_id", "text"), SHARD_BYTES)
+    return dealt.groupBy("chunk").applyInArrow(run, "ids binary")
 
-        def run(group: pa.Table) -> pa.Table:
-            start, known, rate = shared.value
-            codes, kinds, _ = word_codes(group.sort_by("doc_id").column("text").combine_chunks())
-            learnt = net.train(start, _word_ids(codes, kinds, known), rate=rate)
-            return pa.table({"weights": pa.array([learnt.tolist()], pa.list_(pa.float32())), "n": pa.array([len(codes)], pa.int64())})
 
-        learnt = shards.groupBy("chunk").applyInArrow(run, "weights array<float>, n bigint")
+def train_network(docs: DataFrame, frequent: np.ndarray, passes: int = PASSES) -> np.ndarray:
+    """Recurrent weights learnt from all training documents, averaged over shards after each pass."""
+    shards = checkpointed(training_shards(docs, frequent))
+    weights = net.initial_weights()
+    for turn in range(passes):
+        shared = docs.sparkSession.sparkContext.broadcast((weights, 0.01 / (1 + turn)))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            start, rate = shared.value
+            for batch in batches:
+                for shard in batch.column("ids"):
+                    ids = np.frombuffer(shard.as_buffer(), "<i4").astype(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([net.train(start, ids, rate=rate)], pa.list_(pa.float32())), pa.array([len(ids)], pa.int64())],
+                        names=["weights", "n"])
+
+        learnt = shards.mapInArrow(run, "weights array<float>, n bigint")
         mean = (learnt.select("n", F.posexplode("weights").alias("place", "weight")).groupBy("place")
                 .agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).orderBy("place").toArrow())
         if not mean.num_rows:                                # no training text at all
