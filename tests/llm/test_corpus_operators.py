@@ -83,6 +83,22 @@ def test_benchmark_phrases(spark, docs):
     assert found[5] == [([], 0)] and found[11] == [([], 0)]
 
 
+def test_benchmark_phrases_reworded(spark):
+    # Made up for the test: passages with every tenth word changed, dropped or preceded by a new one.
+    item = [f"term{i}" for i in range(40)]
+    changed = ["other" if i % 10 == 4 else w for i, w in enumerate(item)]
+    dropped = [w for i, w in enumerate(item) if i % 10 != 4]
+    longer = [x for i, w in enumerate(item) for x in (["new", w] if i % 10 == 4 else [w])]
+    texts = [changed, dropped, longer, item, item[::-1], item[::3], item[:5] + ["far"] * 30 + item[5:10]]
+    docs = spark.createDataFrame([(i, "so it began " + " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for rows in (docs, docs.filter("doc_id = 0")):         # with and without the changed words elsewhere
+        items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+        found = {r.doc_id: (r.n_hit, r.near_ids) for r in decontamination.find_benchmark(rows, items).collect()}
+        assert found[0] == (0, ["7"])
+    found = {r.doc_id: (r.n_hit, r.near_ids) for r in decontamination.find_benchmark(docs, items).collect()}
+    assert found == {0: (0, ["7"]), 1: (0, ["7"]), 2: (30, ["7"]), 3: (40, ["7"]), 4: (0, []), 5: (0, []), 6: (0, [])}
+
+
 def test_personal_data_by_form_and_context(spark):
     # Made up for the test: none of these identifiers is real.
     keys = [f"{i:040x}".replace("0", "a", 3) for i in range(10**15, 10**15 + 8)]

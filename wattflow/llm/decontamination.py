@@ -1,13 +1,15 @@
 """Find benchmark passages in training documents with a positional inverted index.
 
 1. Count, over the whole corpus, the words that occur in benchmark items.
-2. Cut each item into phrases (windows of consecutive words) and find the two
-   rarest words of each.  A phrase with a word the corpus lacks cannot occur.
+2. Cut each item into phrases (windows of consecutive words) and find the rarest
+   words of each.  In a reworded phrase one word in ten may be changed, so a phrase
+   with more words that the corpus lacks cannot occur.
 3. Index only those rare words: ``(term, text_key, positions)``.
-4. Intersect the lists after subtracting each word's offset in the item: where
-   both rare words of a phrase point to the same alignment, the phrase may
-   start there.
-5. Compare the aligned words in the text, which leaves exact occurrences.
+4. Intersect the lists after subtracting each word's offset in the item: where two
+   rare words of a phrase point to alignments at most ``SLOP`` apart, the phrase may
+   stand there.
+5. Compare the words around these alignments in the text, which leaves exact
+   occurrences and reworded ones.
 
 Texts are keyed by their content, so copies share one entry of the index.  What
 the scans receive is a bitmap of fixed size; its false hits drop out in joins.
@@ -24,6 +26,8 @@ from wattflow.llm.textcols import PUNCTUATION, binary_column, map_text, words_of
 from wattflow.session import checkpointed
 
 PHRASE_WORDS = 10
+WORDS_A_CHANGE = 10          # a reworded phrase keeps all but one word in so many
+SLOP = 5                     # words by which those it keeps may be displaced
 BITMAP_BITS = 2**23          # one megabyte in every scan task, whatever the benchmark's size
 
 
@@ -81,21 +85,23 @@ def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return map_text(docs.select("text"), run, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def rare_pairs(items: DataFrame, counts: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
-    """Per phrase that can occur, the places in its item of its rarest and second rarest word.
+def rare_places(items: DataFrame, counts: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
+    """Places in each item of the rarest words of its phrases: ``(item_key, place, term)``.
 
-    ``(item_key, start, first, second)``; an item shorter than ``size`` is one phrase, and
-    a phrase of one word has it for both.
+    An item shorter than ``size`` is one phrase.  Of each phrase that can occur, exactly or
+    reworded, so many words are taken that two are left after the changes it may have.
     """
     placed = items.select("item_key", F.size("words").alias("length"), F.posexplode("words").alias("place", "term"))
-    counted = placed.join(counts, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    counted = placed.join(counts, "term", "left")
     ahead = Window.partitionBy("item_key").orderBy("place").rowsBetween(0, size - 1)
-    ranked = F.array_sort(F.collect_list(F.struct("n", "term", "place")).over(ahead))
-    phrases = (counted.withColumn("ranked", ranked)
-               .filter((F.col("place") == 0) | (F.col("place") + size <= F.col("length")))
-               .filter(F.col("ranked")[0]["n"] > 0))
-    return phrases.select("item_key", F.col("place").alias("start"), F.col("ranked")[0]["place"].alias("first"),
-                          F.get("ranked", F.least(F.size("ranked") - 1, F.lit(1)))["place"].alias("second"))
+    ranked = F.array_sort(F.collect_list(F.when(F.col("n") > 0, F.struct("n", "place", "term"))).over(ahead))
+    width = F.least("length", F.lit(size))
+    changes = F.floor(width / WORDS_A_CHANGE).cast("int") - (width - F.size("ranked"))
+    return (counted.withColumn("ranked", ranked)
+            .filter((F.col("place") == 0) | (F.col("place") + size <= F.col("length")))
+            .withColumn("changes", changes).filter("changes >= 0")
+            .select("item_key", F.explode(F.slice("ranked", F.lit(1), F.col("changes") + 2)).alias("word"))
+            .select("item_key", "word.place", "word.term").distinct())
 
 
 def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -121,39 +127,30 @@ def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return postings.dropDuplicates(["term", "text_key"])
 
 
-def alignments(postings: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Where phrases may occur: ``(text_key, item_key, shift, places)``.
+def alignments(postings: DataFrame, items: DataFrame, rare: DataFrame) -> DataFrame:
+    """Where rare words of an item stand in a text: ``(text_key, item_key, least, shift, places)``.
 
     ``shift`` is the position in the text minus the place in the item; ``places`` are the
-    rare words of the item found at that alignment.
+    rare words of the item found at that alignment; ``least`` is how many a phrase needs.
     """
-    wanted = (pairs.select("item_key", F.explode(F.array("first", "second")).alias("place")).distinct()
-              .join(items, "item_key")
-              .select("item_key", "place", F.element_at("words", F.col("place") + 1).alias("term")))
+    wanted = rare.join(items.select("item_key", F.least(F.size("words"), F.lit(2)).alias("least")), "item_key")
     return (postings.join(wanted, "term")
-            .select("text_key", "item_key", "place", F.explode("positions").alias("position"))
-            .groupBy("text_key", "item_key", (F.col("position") - F.col("place")).alias("shift"))
+            .select("text_key", "item_key", "least", "place", F.explode("positions").alias("position"))
+            .groupBy("text_key", "item_key", "least", (F.col("position") - F.col("place")).alias("shift"))
             .agg(F.collect_set("place").alias("places")))
 
 
-def phrase_candidates(aligned: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Alignments at which both rare words of some phrase were found: ``(text_key, item_key, shift)``."""
-    of_item = pairs.groupBy("item_key").agg(F.collect_set(F.struct("first", "second")).alias("pairs"))
-    both = F.exists("pairs", lambda p: F.array_contains("places", p["first"]) & F.array_contains("places", p["second"]))
-    return aligned.join(of_item, "item_key").filter(both).select("text_key", "item_key", "shift")
+def phrase_candidates(aligned: DataFrame, size: int = PHRASE_WORDS, slop: int = SLOP) -> DataFrame:
+    """Alignments near which a phrase may stand: ``(text_key, item_key, shift)``.
 
-
-def proximity_matches(aligned: DataFrame, slop: int = 5) -> DataFrame:
-    """Texts with two different rare words of an item in order, at most ``slop`` words off.
-
-    ``(text_key, item_key, n_near)``; finds reworded passages that exact phrases miss.
+    There, two rare words less than a phrase apart are found at this or any other alignment
+    at most ``slop`` words off.
     """
-    ordered = Window.partitionBy("text_key", "item_key").orderBy("shift")
-    before, places = F.lag("shift").over(ordered), F.lag("places").over(ordered)
-    near = (F.size("places") > 1) | ((F.col("shift") - before <= slop)
-                                     & (F.size(F.array_union("places", places)) > 1))
-    return (aligned.withColumn("near", F.coalesce(near, F.lit(False))).groupBy("text_key", "item_key")
-            .agg(F.count_if("near").alias("n_near")).filter("n_near > 0"))
+    around = Window.partitionBy("text_key", "item_key").orderBy("shift").rangeBetween(-slop, slop)
+    close = F.exists("near", lambda p: F.exists("near", lambda q: (q > p) & (q < p + size)))
+    return (aligned.withColumn("near", F.array_distinct(F.flatten(F.collect_list("places").over(around))))
+            .filter((F.size("near") >= F.col("least")) & ((F.col("least") == 1) | close))
+            .select("text_key", "item_key", "shift"))
 
 
 def _matches(text: np.ndarray, item: np.ndarray, shift: int, size: int) -> np.ndarray:
@@ -166,22 +163,41 @@ def _matches(text: np.ndarray, item: np.ndarray, shift: int, size: int) -> np.nd
     return low + np.flatnonzero(equal[size:] - equal[:-size] == size)
 
 
+def _reworded(text: np.ndarray, item: np.ndarray, shift: int, size: int, slop: int = SLOP) -> np.ndarray:
+    """Starts in ``item`` of phrases whose words, but for the changes allowed, stand in order near ``shift``."""
+    size = min(size, len(item))
+    least = size - size // WORDS_A_CHANGE
+    at = np.arange(len(item))[:, None] + np.arange(shift - slop, shift + slop + 1)
+    same = (text[np.clip(at, 0, len(text) - 1)] == item[:, None]) & (at >= 0) & (at < len(text))
+    found = np.concatenate([[0], np.cumsum(same.any(axis=1))])
+    starts = np.flatnonzero(found[size:] - found[:-size] >= least)
+    if not len(starts):
+        return starts
+    # Longest common subsequence of each phrase and the text, up to each displacement.
+    common = np.zeros((len(starts), 2 * slop + 1), dtype=np.int32)
+    for i in range(size):
+        longer = common + same[starts + i]
+        longer[:, :-1] = np.maximum(longer[:, :-1], common[:, 1:])
+        common = np.maximum.accumulate(longer, axis=1)
+    return starts[common[:, -1] >= least]
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",),
                    size: int = PHRASE_WORDS) -> DataFrame:
-    """Per document: ``keep`` columns, ``n_words``, ``n_hit``, ``item_ids`` and ``hits``.
+    """Per document: ``keep`` columns, ``n_words``, ``n_hit``, ``item_ids``, ``hits``, ``n_near`` and ``near_ids``.
 
     ``item_ids`` are the items (as sorted strings) with a phrase in the text, ``hits`` the
-    word ranges ``[start, end)`` that phrases cover, ``n_hit`` the words in them.  Null and
+    word ranges ``[start, end)`` that phrases cover, ``n_hit`` the words in them.  ``n_near``
+    counts the phrases of items that stand in the text exactly or reworded (one word in
+    ``WORDS_A_CHANGE`` changed, the others in order), ``near_ids`` are their items.  Null and
     empty texts have no words; items without words match nothing; a null item id counts as
     an item but is not listed.  Repeated documents get the same result.
     """
     items = checkpointed(item_words(benchmark))
     terms = items.select(F.explode("words").alias("term")).distinct()
-    pairs = checkpointed(rare_pairs(items, term_counts(docs, terms), size))
-    rare = (pairs.select("item_key", F.explode(F.array("first", "second")).alias("place"))
-            .join(items, "item_key").select(F.element_at("words", F.col("place") + 1).alias("term")).distinct())
-    aligned = alignments(index_terms(docs, rare), items, pairs)
-    found = (phrase_candidates(aligned, pairs)
+    rare = checkpointed(rare_places(items, term_counts(docs, terms), size))
+    aligned = alignments(index_terms(docs, rare.select("term").distinct()), items, rare)
+    found = (phrase_candidates(aligned, size)
              .groupBy("text_key", "item_key").agg(F.collect_list("shift").alias("shifts"))
              .join(items, "item_key")
              .groupBy("text_key").agg(F.collect_list(F.struct(
@@ -190,14 +206,16 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]
 
     fields = [docs.schema[c] for c in keep]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields]
-                       + ["_n_words bigint, _n_hit bigint, _item_ids array<string>, _hits array<array<int>>"])
+                       + ["_n_words bigint, _n_hit bigint, _item_ids array<string>, _hits array<array<int>>, "
+                          "_n_near bigint, _near_ids array<string>"])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, first = _hashes(batch.column("_text"))
         lists = batch.column("_items")
         n_hit, ids, ranges = np.zeros(batch.num_rows, np.int64), [], []
+        n_near, near_ids = np.zeros(batch.num_rows, np.int64), []
         for i in range(batch.num_rows):
-            own, spans = [], []
+            own, near, spans = [], [], []
             if lists[i].is_valid:
                 text = hashes[first[i]:first[i + 1]]
                 cover = np.zeros(len(text) + 1, np.int64)
@@ -208,22 +226,28 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]
                         np.add.at(cover, starts, 1)
                         np.add.at(cover, starts + min(size, len(words)), -1)
                         own.append(item["item_id"])
+                    phrases = np.unique(np.concatenate([_reworded(text, words, s, size) for s in item["shifts"]]))
+                    if len(phrases):
+                        n_near[i] += len(phrases)
+                        near.append(item["item_id"])
                 hit = np.concatenate([[0], np.cumsum(cover[:-1]) > 0, [0]]).astype(np.int8)
                 n_hit[i] = int(hit.sum())
                 edges = np.flatnonzero(np.diff(hit))
                 spans = edges.reshape(-1, 2).tolist()
             ids.append(sorted({x for x in own if x is not None}))
+            near_ids.append(sorted({x for x in near if x is not None}))
             ranges.append(spans)
         return pa.RecordBatch.from_arrays(
             [batch.column(c) for c in keep]
             + [pa.array(np.diff(first)), pa.array(n_hit), pa.array(ids, pa.list_(pa.string())),
-               pa.array(ranges, pa.list_(pa.list_(pa.int32())))],
-            names=[*keep, "_n_words", "_n_hit", "_item_ids", "_hits"])
+               pa.array(ranges, pa.list_(pa.list_(pa.int32()))),
+               pa.array(n_near), pa.array(near_ids, pa.list_(pa.string()))],
+            names=[*keep, "_n_words", "_n_hit", "_item_ids", "_hits", "_n_near", "_near_ids"])
 
     d = docs.withColumn("text_key", text_key()).alias("d")
     joined = (d.join(found.alias("f"), F.col("d.text_key") == F.col("f.text_key"), "left")
               .select(*[F.col(f"d.`{c}`") for c in keep], F.col("d.text").alias("_text"), F.col("f.items").alias("_items")))
     return map_text(joined, run, schema, text="_text").select(
         *[F.col(f"`{c}`") for c in keep],
-        *[F.col(f"_{c}").alias(c) for c in ("n_words", "n_hit", "item_ids", "hits")])
+        *[F.col(f"_{c}").alias(c) for c in ("n_words", "n_hit", "item_ids", "hits", "n_near", "near_ids")])
 

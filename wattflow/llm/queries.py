@@ -18,12 +18,13 @@ def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents hold passages of benchmark items, and how many of their words?"""
+    """Which documents hold passages of benchmark items, word by word or reworded, and how many?"""
     found = decontamination.find_benchmark(read_table(spark, folder, "documents"),
                                            read_table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"))
+                        (F.col("n_hit") > 0).alias("contaminated"), "n_near",
+                        F.size("near_ids").cast("long").alias("n_near_items"))
 
 
 def repeated_spans_removed(spark: SparkSession, folder: str) -> DataFrame:
