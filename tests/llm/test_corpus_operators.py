@@ -135,6 +135,16 @@ def test_packing_uses_each_token_once(docs):
             assert joined == library.encode(text or "", add_special_tokens=False).ids + [packing.END_ID]
 
 
+def test_packing_fills_windows_with_related_short_documents():
+    rng, topics, size = np.random.default_rng(5), 4, 50
+    topic = rng.permutation(np.repeat(np.arange(topics), 40))
+    ids = np.concatenate([np.concatenate([rng.integers(0, 20, 20), 100 * (t + 1) + rng.integers(0, 40, size - 20)]) for t in topic])
+    found = collections.defaultdict(set)
+    for doc, _, _, sequence, _ in packing.pack(ids, np.arange(len(topic) + 1) * size, window=40 * size):
+        found[sequence].add(int(topic[doc]))
+    assert sorted(map(sorted, found.values())) == [[t] for t in range(topics)]
+
+
 def test_section_tokens_add_up(docs):
     for r in section_tokens.section_token_counts(section_tokens.with_line_sections(docs.select("doc_id", "text"))).collect():
         assert sum(r.section_tokens) == r.n_tokens

@@ -5,6 +5,7 @@ one BM25 inverted index a shard.  Documents longer than a window fill whole
 windows of their own; what remains of each document waits in the index.  A seed
 opens a window, its nearest unused neighbours (by BM25 over token ids) fill it,
 and the one that no longer fits whole is cut: its rest seeds the next window.
+Unrelated documents join only when no unused one shares a term with the seed.
 So only the last window of a shard needs padding, whatever the documents' sizes,
 and nothing is shuffled.
 """
@@ -25,8 +26,8 @@ from wattflow.session import ship_package
 WINDOW = 2048
 END_ID = 1                  # closes every document
 SHARD_TOKENS = 1_000_000
-QUERY_TERMS = 12            # terms of a seed that look for neighbours: those with the most weight
-COMMON_SHARE = 0.1          # terms in more of a shard's documents say nothing about likeness
+QUERY_TERMS = 12            # terms of a seed that look for neighbours together, those with the most weight first
+NEAREST = 16                # neighbours found at once
 K1, B = 1.2, 0.75
 
 
@@ -43,7 +44,7 @@ class Neighbours:
         bounds = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1], [True]])) if len(term) else np.zeros(1, np.int64)
         df = np.diff(bounds)
         idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        idf[(df > max(2, COMMON_SHARE * n)) | (df < 2)] = 0
+        idf[df < 2] = 0
         norm = K1 * (1 - B + B * lengths / max(1.0, lengths.mean() if n else 1.0))
         weight = np.repeat(idf, df) * times * (K1 + 1) / (times + norm[doc])
         used = weight > 0
@@ -55,21 +56,22 @@ class Neighbours:
         self.of_doc = np.searchsorted(self.doc[order], np.arange(n + 1))
         self.n = n
 
-    def nearest(self, seed: int, unused: np.ndarray, most: int) -> np.ndarray:
-        """Up to ``most`` unused documents that share terms with ``seed``, best first."""
+    def nearest(self, seed: int, unused: np.ndarray) -> Iterator[list[int]]:
+        """Unused documents that share terms with ``seed``, some at a time, best first.
+
+        Expects those it gave to be used before it is asked for more.  Weaker terms
+        look for neighbours once the stronger ones find no unused document.
+        """
         own = slice(self.of_doc[seed], self.of_doc[seed + 1])
-        terms, weight = self.terms[own], self.own[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS]]
-        if not len(terms):
-            return terms
-        spans = [slice(self.lists[t], self.lists[t + 1]) for t in terms]
-        score = np.bincount(np.concatenate([self.doc[s] for s in spans]),
-                            np.concatenate([self.weight[s] for s in spans]), self.n) * unused
-        found = np.flatnonzero(score)
-        if len(found) > most:
-            found = found[np.argpartition(-score[found], most)[:most]]
-        return found[np.argsort(-score[found], kind="stable")]
+        terms = self.terms[own][np.argsort(-self.own[own], kind="stable")]
+        for at in range(0, len(terms), QUERY_TERMS):
+            spans = [slice(self.lists[t], self.lists[t + 1]) for t in terms[at:at + QUERY_TERMS]]
+            score = np.bincount(np.concatenate([self.doc[s] for s in spans]),
+                                np.concatenate([self.weight[s] for s in spans]), self.n)
+            while len(found := np.flatnonzero(score * unused)):
+                if len(found) > NEAREST:
+                    found = found[np.argpartition(-score[found], NEAREST)[:NEAREST]]
+                yield found[np.argsort(-score[found], kind="stable")].tolist()
 
 
 def pack(ids: np.ndarray, first: np.ndarray, window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
@@ -86,8 +88,9 @@ def pack(ids: np.ndarray, first: np.ndarray, window: int = WINDOW) -> list[tuple
     index = Neighbours(ids[np.repeat(first[:-1] + start - of_rest[:-1], rest) + np.arange(of_rest[-1])], of_rest)
     unused = rest > 0
     order = np.argsort(-rest, kind="stable")
-    turn, room, seed = 0, window, -1
+    turn, room = 0, window
     fitting: list[int] = []
+    more: Iterator[list[int]] = iter(())
 
     def place(doc: int) -> None:
         """Lay what is left of a document into the window, and its end into the next one."""
@@ -105,7 +108,9 @@ def pack(ids: np.ndarray, first: np.ndarray, window: int = WINDOW) -> list[tuple
     while True:
         while fitting and not unused[fitting[0]]:
             fitting.pop(0)
-        if not fitting:
+        fitting = fitting or next(more, [])
+        related = bool(fitting)
+        if not related:
             while turn < len(order) and not unused[order[turn]]:
                 turn += 1
             if turn == len(order):
@@ -113,11 +118,10 @@ def pack(ids: np.ndarray, first: np.ndarray, window: int = WINDOW) -> list[tuple
             fitting = [int(order[turn])]
         # The nearest that fits whole goes first; if none does, the nearest is cut.
         chosen = next((d for d in fitting if unused[d] and rest[d] <= room), fitting[0])
-        before = sequence
+        opens, before = room == window, sequence
         place(chosen)
-        if seed < 0 or sequence != before:
-            seed = chosen
-            fitting = index.nearest(seed, unused, 16).tolist()
+        if opens or not related or sequence != before:
+            fitting, more = [], index.nearest(chosen, unused)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW) -> DataFrame:
