@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattflow.llm import (decontamination, language_model, near_duplicates, packing, personal_data,
-                           quality_classifier, quality_rules, repeated_spans, section_tokens, url_rules)
+from wattflow.llm import (centroid_clusters, decontamination, language_model, near_duplicates, packing, personal_data,
+                          quality_classifier, quality_rules, repeated_spans, section_tokens, token_alignment, url_rules)
 from wattflow.sources.tables import read_table
 
 
@@ -89,3 +89,14 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     return language_model.score_documents(docs.withColumn("held_out", held_out))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How well do the tokens of two vocabularies fit together in each document?"""
+    return token_alignment.alignment_measures(read_table(spark, folder, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of 16 clusters does each embedding belong to, and how tight are they?"""
+    found = centroid_clusters.cluster_vectors(read_table(spark, folder, "embeddings"), size=64)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
