@@ -11,6 +11,7 @@ from wattflow.operators import prepare as prep
 from wattflow.operators.ids import number_rows
 from wattflow.plans import stores
 from wattflow.schemas import READINGS
+from wattflow.schemas import HOUSE_AVERAGE
 from wattflow.sources.stores import insert_if_absent, read_store
 
 
@@ -78,7 +79,7 @@ def test_insert_if_absent_first_write_wins(spark):
         first.withColumn("house_id", F.lit(2)).withColumn("average_load", F.lit(2.0)))
     insert_if_absent(second, path, ["window_size", "timestamp", "house_id"], "average_load")
     insert_if_absent(second, path, ["window_size", "timestamp", "house_id"], "average_load")
-    got = sorted((r.house_id, r.average_load) for r in read_store(spark, path).collect())
+    got = sorted((r.house_id, r.average_load) for r in read_store(spark, path, HOUSE_AVERAGE).collect())
     assert got == [(1, 1.0), (2, 2.0)]
 
 

@@ -47,7 +47,7 @@ def test_later_data_never_changes_an_alert(spark, level, key):
 
 @pytest.mark.parametrize("first", [1378159200 + 3 * 3600, 1378159200 - 2 * 3600])
 def test_time_of_day_band_keeps_every_forecast(spark, first):
-    from wattflow.streaming.consumers import time_of_day_band
+    from wattflow.streaming.forecasts import time_of_day_band
 
     slices = avg.slice_averages(_loads(spark, "sf0.001"), "plug")
     probes = slices.filter((F.col("slice") >= first) & (F.col("slice") <= first + 4 * 3600))
@@ -64,6 +64,6 @@ def test_time_of_day_band_keeps_every_forecast(spark, first):
 
 
 def test_time_of_day_band_is_off_for_a_whole_day():
-    from wattflow.streaming.consumers import time_of_day_band
+    from wattflow.streaming.forecasts import time_of_day_band
 
     assert time_of_day_band(1378159200, 1378159200 + 86399) is None

@@ -8,6 +8,7 @@ from wattflow.functions.json_payloads import parsed_object
 from wattflow.functions.messages import decode_readings
 from wattflow.operators.anomalies import running_stats
 from wattflow.operators.averages import plug_slice_averages
+from wattflow.schemas import PLUG_AVERAGE
 from wattflow.sources.reading_lines import parse_lines
 from wattflow.sources.stores import insert_if_absent, read_store
 
@@ -32,9 +33,9 @@ def test_store_survives_an_empty_first_write(spark, tmp_path):
     path, key = str(tmp_path / "store"), ["window_size", "timestamp", "house_id", "household_id", "plug_id"]
     row = spark.sql("select 1, timestamp'2013-09-01 00:00:00', 1, 2, 3, 4.5D").toDF(*[c.split()[0] for c in AVERAGE.split(", ")])
     insert_if_absent(spark.createDataFrame([], AVERAGE), path, key, "average_load")
-    assert read_store(spark, path) is None
+    assert read_store(spark, path, PLUG_AVERAGE).count() == 0
     insert_if_absent(row, path, key, "average_load")
-    stored = read_store(spark, path)
+    stored = read_store(spark, path, PLUG_AVERAGE)
     assert stored.columns == row.columns
     assert stored.collect() == row.collect()
 

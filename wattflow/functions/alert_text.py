@@ -64,12 +64,13 @@ def display_number(x) -> Column:
     shows ``27.76`` and ``-1.005`` shows ``-1.01``.  A negative number keeps its sign.
     """
     v = _col(x).cast("double")
-    whole = F.floor(v).cast("double") == v
+    small = F.abs(v) < F.lit(2.0**63)
     frac = F.concat(F.when(v < 0, F.lit("-")).otherwise(F.lit("")),
                     F.abs(v).cast("string").cast("decimal(38,2)").cast("string"))
     return (F.when(v.isNull(), F.lit("N/A"))
-            .when(whole, v.cast("bigint").cast("string"))
-            .otherwise(frac))
+            .when(F.rint(v) != v, frac)
+            .when(small, v.cast("bigint").cast("string"))
+            .otherwise(F.format_string("%.0f", v)))
 
 
 def scope_line(house_id, household_id, plug_id) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattflow.config import HOUSE_KEY, PLUG_KEY, THRESHOLD_PERCENT, UNIT_SCALE
-from wattflow.functions.units import units_mean, units_sum
+from wattflow.functions.units import joined_parts, unit_parts, units_mean, units_sum
 from wattflow.schemas import ALERT_COLUMNS, HOUSE_ALERT_TYPE, PLUG_ALERT_TYPE
 
 ALL_CHECKS = ("MAX", "AVG", "MIN")
@@ -50,6 +50,42 @@ def running_stats(averages: DataFrame, key: Sequence[str], scale=UNIT_SCALE) ->
             .drop("_units"))
 
 
+BASELINE = ("base_min", "base_max", "high", "low", "base_count")
+
+
+def baseline_rows(averages: DataFrame, key: Sequence[str], scale=UNIT_SCALE) -> DataFrame:
+    """Each non-zero average as a baseline of one value, in its slice."""
+    value = F.col("average_load")
+    high, low = unit_parts(value, scale)
+    return averages.filter(value != F.lit(0.0)).select(
+        "window_size", *key, "slice", "average_load", value.alias("base_min"), value.alias("base_max"),
+        high.alias("high"), low.alias("low"), F.lit(1).cast("bigint").alias("base_count"))
+
+
+def merged_baselines(baselines: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One baseline ``(window_size, *key, *BASELINE)`` for each key, from any number of partial ones."""
+    return baselines.groupBy("window_size", *key).agg(
+        F.min("base_min").alias("base_min"), F.max("base_max").alias("base_max"),
+        *[F.sum(c).alias(c) for c in BASELINE[2:]])
+
+
+def continued_stats(averages: DataFrame, baselines: DataFrame, key: Sequence[str], scale=UNIT_SCALE) -> DataFrame:
+    """As ``running_stats``, for averages that follow those summed up in ``baselines``.
+
+    A key's stored baseline is the first row of its window, so only the new averages are read.
+    """
+    earlier = (Window.partitionBy("window_size", *key).orderBy(F.col("slice").asc_nulls_first())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    rows = baselines.unionByName(baseline_rows(averages, key, scale), allowMissingColumns=True)
+    high, low = (F.sum(c).over(earlier) for c in ("high", "low"))
+    stats = rows.select(
+        "window_size", *key, "slice", "average_load", F.min("base_min").over(earlier).alias("base_min"),
+        F.max("base_max").over(earlier).alias("base_max"), joined_parts(high, low, scale).alias("_units"),
+        F.sum("base_count").over(earlier).alias("base_count"))
+    return (stats.filter(F.col("slice").isNotNull())
+            .withColumn("base_avg", units_mean("_units", "base_count", scale)).drop("_units"))
+
+
 def fired_checks(pct: int = THRESHOLD_PERCENT, checks: Sequence[str] = ALL_CHECKS) -> Column:
     """Array of the checks that fire on a row of ``running_stats``."""
     v, mx, av, mn = (F.col("average_load"), F.col("base_max"), F.col("base_avg"),

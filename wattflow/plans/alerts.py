@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattflow.config import RECENT_ALERTS
+from wattflow.config import RECENT_ALERTS, SECONDS_PER_DAY
 from wattflow.functions import alert_text as txt
 from wattflow.functions.alert_json import alert_fields, decode_alerts as _decode
 from wattflow.functions.json_payloads import object_rows
 from wattflow.functions.messages import json_integer
-from wattflow.sources.tables import read_table
+from wattflow.schemas import ALERT_MESSAGES
+from wattflow.session import fresh_path
+from wattflow.sources.alert_channels import publish_alerts, read_alert_channels
+from wattflow.sources.tables import read_table, stream_path
+
+LATEST_DAY = 100_000_000          # days from 1970 that a timestamp can hold, rounded down
 
 
 def received_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,16 +67,29 @@ def recent_alerts(spark: SparkSession, folder: str, k: int = RECENT_ALERTS) -> D
                       "slice_end", "channel", "payload")
 
 
+def alert_channel_files(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    """Publish received alerts as a stream into a folder for each channel, and read them back.
+
+    A later call with the same ``out_path`` adds the alerts that arrived since.
+    """
+    out_path = out_path or fresh_path(spark, "alert-channels")
+    received = spark.readStream.schema(ALERT_MESSAGES).parquet(stream_path(folder, "alert_messages"))
+    publish_alerts(received, f"{out_path}/channels", f"{out_path}/checkpoint").awaitTermination()
+    return read_alert_channels(spark, f"{out_path}/channels")
+
+
 def alert_log(spark: SparkSession, folder: str) -> DataFrame:
     """When was each alert detected, how severe is it and what does it concern?
 
     Alerts without a time of receipt take the time in their payload.  Times are UTC,
-    whatever the session's time zone.
+    whatever the session's time zone.  A time too far off for a timestamp counts as unknown.
     """
     received = object_rows(received_alerts(spark, folder), ("channel", "payload", "received_at"))
     typed = received.select("channel", "payload", "received_at", *alert_fields("_v"))
     seconds = F.coalesce(F.unix_seconds("received_at"), "timestamp")
-    detected = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    day, second = F.floor(seconds / SECONDS_PER_DAY), F.pmod(seconds, F.lit(SECONDS_PER_DAY))
+    detected = F.when(F.abs(day) < LATEST_DAY, F.lit("1970-01-01").cast("timestamp_ntz")
+                      + F.make_dt_interval(days=day.cast("int"), secs=second.cast("decimal(18,6)")))
     return typed.select(
         "channel", "payload", F.coalesce(detected.cast("string"), F.lit("Unknown")).alias("detected"),
         txt.severity_columns("anomaly_type")[0],

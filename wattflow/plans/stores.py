@@ -14,12 +14,17 @@ from wattflow.plans.forecasts import (_level_sql, exact_median_sql, expected_for
                                       online_forecast_sql)
 from wattflow.plans.sql_common import house_sums_sql, plug_averages_sql
 from wattflow.session import checkpointed, fresh_path
+from wattflow.schemas import HOUSE_AVERAGE, HOUSE_FORECAST, PLUG_AVERAGE, PLUG_FORECAST
 from wattflow.sources.stores import insert_if_absent, read_store
 from wattflow.sources.tables import read_table
 
 STORED = {"plug": "stored_plug_averages", "house": "stored_house_averages"}
 
 
+AVERAGES = {"plug": PLUG_AVERAGE, "house": HOUSE_AVERAGE}
+FORECASTS = {"plug": PLUG_FORECAST, "house": HOUSE_FORECAST}
+
+
 def stored_averages(spark: SparkSession, folder: str, level: str) -> DataFrame:
     return read_table(spark, folder, STORED[level])
 
@@ -44,7 +49,7 @@ def merge_averages(spark: SparkSession, folder: str, level: str, store_path: str
     seed_store(stored_averages(spark, folder, level), store_path, level)
     new = avg.as_average_table(avg.slice_averages(loads_of(spark, folder), level, windows, scale))
     insert_if_absent(new, store_path, _average_key(level), "average_load", unique_keys=True)
-    return read_store(spark, store_path)
+    return read_store(spark, store_path, AVERAGES[level])
 
 
 def merge_plug_averages(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -64,7 +69,7 @@ def plug_forecast_merge(spark: SparkSession, folder: str, store_path: str | None
     insert_if_absent(read_table(spark, folder, "stored_plug_forecasts"), store_path, _average_key("plug"), "forecast_load")
     new = online_forecast(spark, folder, "plug", dataset_start, windows, scale)
     insert_if_absent(new, store_path, _average_key("plug"), "forecast_load", unique_keys=True)
-    return read_store(spark, store_path)
+    return read_store(spark, store_path, PLUG_FORECAST)
 
 
 def history_slice_lookup(spark: SparkSession, folder: str, w: int = 60,
@@ -169,11 +174,11 @@ def forecast_from_stored_history(spark: SparkSession, folder: str, level: str =
     new_slices = avg.slice_averages(loads_of(spark, folder), level, windows, scale)
     insert_if_absent(avg.as_average_table(new_slices), store_path, _average_key(level),
                      "average_load", unique_keys=True)
-    history = avg.from_average_table(read_store(spark, store_path))
+    history = avg.from_average_table(read_store(spark, store_path, AVERAGES[level]))
     out = avg.as_average_table(fc.online_forecast(new_slices, key, dataset_start, history=history),
                                value="forecast_load")
     insert_if_absent(out, forecast_path, _average_key(level), "forecast_load", unique_keys=True)
-    return read_store(spark, forecast_path)
+    return read_store(spark, forecast_path, FORECASTS[level])
 
 
 def house_forecast_from_stored_history(spark: SparkSession, folder: str, **kw) -> DataFrame:
@@ -215,7 +220,7 @@ def backfill_expected_tables(spark: SparkSession, folder: str, out_path: str | N
         level = "plug" if name.startswith("plug") else "house"
         path = f"{out_path}/{name}"
         insert_if_absent(df, path, _average_key(level), value, unique_keys=True)
-        stored = read_store(spark, path)
+        stored = read_store(spark, path, (AVERAGES if value == "average_load" else FORECASTS)[level])
         sub = [F.col(c) if c in stored.columns else F.lit(None).cast("int").alias(c)
                for c in ("household_id", "plug_id")]
         frames.append(stored.select(F.lit(name).alias("out_table"), "window_size", "timestamp",

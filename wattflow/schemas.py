@@ -39,6 +39,9 @@ HOUSE_AVERAGE = T.StructType([
     T.StructField("average_load", T.DoubleType()),
 ])
 
+PLUG_FORECAST = T.StructType([*PLUG_AVERAGE.fields[:-1], T.StructField("forecast_load", T.DoubleType())])
+HOUSE_FORECAST = T.StructType([*HOUSE_AVERAGE.fields[:-1], T.StructField("forecast_load", T.DoubleType())])
+
 MESSAGES = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("arrival_time", T.TimestampType()),
@@ -57,6 +60,8 @@ READING_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+CHANNEL_ALERTS = T.StructType(ALERT_MESSAGES.fields[:2])
+
 # Typed alert, one row per fired check; house alerts have null sub-ids.
 ALERT_COLUMNS = ("type", "anomaly_type", "window_size", "timestamp", "house_id",
                  "household_id", "plug_id", "value", "avg", "min", "max",

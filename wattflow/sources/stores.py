@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattflow.config import SECONDS_PER_DAY
 
@@ -29,27 +30,29 @@ def day_of(ts_col: str = "timestamp"):
                                  .cast("int"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it names it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds any Parquet file; an empty first write leaves one without."""
+    system, folder = file_system(spark, path)
+    if not system.exists(folder):
         return False
-    files = fs.listFiles(hpath, True)
+    files = system.listFiles(folder, True)
     while files.hasNext():
         if files.next().getPath().getName().endswith(".parquet"):
             return True
-    return False                # an empty first write leaves a folder without data
+    return False
 
 
-def read_store(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame | None:
-    """The stored rows (without ``day``), or None when the store does not exist yet."""
-    if not _exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    # Partition columns come last in the files; the stored layout starts with the width.
-    cols = list(columns) if columns else ["window_size", *(c for c in df.columns if c not in PARTITIONS)]
-    return df.select(*cols)
+def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored rows in the columns of ``schema``; none when nothing was stored yet."""
+    if not has_data(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def insert_if_absent(new: DataFrame, path: str, key: Sequence[str], value: str,
@@ -70,7 +73,7 @@ def insert_if_absent(new: DataFrame, path: str, key: Sequence[str], value: str,
     else:
         batch = new.groupBy(*key).agg(F.min(value).alias(value))
     batch = batch.withColumn("day", day_of())
-    if not _exists(spark, path):
+    if not has_data(spark, path):
         _append(batch, path)
         return
     # The batch is read twice, for its days and for the write; keeping it

@@ -1,10 +1,9 @@
-"""Structured Streaming version of the live pipeline.
+"""The live job on Structured Streaming, computing the same results as the batch jobs.
 
 * ``sources``: the message stream (a landing folder of Parquet files).
-* ``averages``: decoded load readings to tumbling plug averages of every
-  width, emitted once per slice when the event-time watermark closes it.
-* ``consumers``: the store-and-forecast consumer (``foreachBatch`` with
-  insert-if-absent writes) and the stateful anomaly consumers.
-* ``late``: the report of readings that arrive after their slice closed.
-* ``jobs``: query functions wiring these together over a landing folder.
+* ``batch_tables``: tables extended batch by batch, each batch counted once.
+* ``late``: readings that arrive after their slice closed.
+* ``averages``: sums of open slices and averages of closed ones, for all widths at once.
+* ``forecasts``: insert-if-absent stores and the forecasts made from them.
+* ``jobs``: the live job over a landing folder, and readers of its tables.
 """
