@@ -41,7 +41,7 @@ def test_scans_read_only_needed_columns(spark):
 
 
 def test_windows_are_partitioned(spark):
-    for job in (forecasts.plug_archive_median, anomalies.house_running_stats):
+    for job in (anomalies.plug_running_stats, anomalies.house_running_stats):
         plan = plan_of(job(spark, data_folder("sf0.001")))
         assert "Window [" in plan
         assert "SinglePartition" not in plan
@@ -57,3 +57,10 @@ def test_readings_are_aggregated_once_per_query(spark, job):
     plan = plan_of(df)
     assert "isFinalPlan=true" in plan
     assert "ReusedExchange" in plan
+
+
+def test_medians_of_earlier_days_are_dealt_by_plug_and_time_of_day(spark):
+    plan = plan_of(forecasts.plug_archive_median(spark, data_folder("sf0.001")))
+    assert "SinglePartition" not in plan
+    ordered = plan[plan.index("MapInArrow"):]
+    assert ordered.index("Sort [window_size") < ordered.index("hashpartitioning(window_size") < ordered.index("HashAggregate")

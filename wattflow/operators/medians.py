@@ -7,11 +7,11 @@ Two flavours feed the two forecasts:
 * ``archive_median``: a point-in-time history.  For a slice ``t`` the median
   of the key's averages at ``t + 2W - k * 86400`` (``k >= 1``, not before
   ``dataset_start``), i.e. the forecast target's time of day on every earlier
-  day.  Computed with a range-framed window over day-aligned rows: history
-  rows and null-valued probe rows at each target share a partition per
-  ``(window_size, key, second_of_day)``, the frame ends one day before the
-  probe, and only probe rows are kept.  No pairs are materialised, and a
-  partition holds at most two rows per day.
+  day.  History rows and probe rows at each target are sorted by day within
+  their ``(window_size, key, second_of_day)``, and one pass keeps the earlier
+  values in order.  A probe reads the middle of that list, so a day costs about
+  the same after ten days as after ten years.  No pairs are materialised, and a
+  group holds at most two rows per day.
 
 Medians are exact (``percentile`` 0.5): the middle value, or the mean of the
 two middle values for an even count.
@@ -19,10 +19,15 @@ two middle values for an even count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from bisect import bisect_left, insort
+from collections import deque
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattflow.config import DATASET_START, SECONDS_PER_DAY
 from wattflow.functions.slices import forecast_target, second_of_day
@@ -68,13 +73,51 @@ def archive_median(averages: DataFrame, key: Sequence[str],
                            forecast_target("slice").alias("_time"),
                            F.lit(None).cast("double").alias("_v"),
                            F.col("slice").alias("_probe"), *carry)
-    start = Window.unboundedPreceding if lookback_days is None else -SECONDS_PER_DAY * int(lookback_days)
-    frame = (Window.partitionBy("window_size", *key, second_of_day("_time"))
-             .orderBy("_time")
-             .rangeBetween(start, -SECONDS_PER_DAY))
-    both = history.unionByName(probes)
-    return (both
-            .withColumn("archive_median", F.percentile("_v", F.lit(0.5)).over(frame))
-            .filter(F.col("_probe").isNotNull())
+    group = ["window_size", *key, "_second"]
+    both = history.unionByName(probes).withColumn("_second", second_of_day("_time"))
+    # A probe comes before the history of its own day, which it must not see.
+    ordered = both.repartition(*group).sortWithinPartitions(*group, "_time", F.col("_probe").isNull())
+    result = T.StructType([*both.drop("_v", "_second").schema.fields, T.StructField("archive_median", T.DoubleType())])
+    return (ordered.mapInArrow(_running_medians(group, lookback_days), result)
             .select("window_size", F.col("_probe").alias("slice"), *key,
                     F.col("_time").alias("target"), "archive_median", *carry))
+
+
+def _running_medians(group: Sequence[str], lookback_days: int | None):
+    """Function over sorted batches: the probe rows with the median of the values before them in their group."""
+    reach = None if lookback_days is None else int(lookback_days) * SECONDS_PER_DAY
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, values, queue = None, [], deque()              # sorted values; with a reach, also in order of time
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = [part.to_numpy(zero_copy_only=False) for c in group
+                    for part in (batch.column(c).fill_null(0), batch.column(c).is_valid())]
+            starts = np.zeros(batch.num_rows, dtype=bool)
+            for k in keys:
+                starts[1:] |= k[1:] != k[:-1]
+            first = [k[0] for k in keys]
+            starts[0] = first != last
+            last = [k[-1] for k in keys]
+            is_probe = batch.column("_probe").is_valid()
+            counts = batch.column("_v").is_valid().to_numpy(zero_copy_only=False)
+            medians = []
+            for new, time, value, count, probe in zip(
+                    starts.tolist(), batch.column("_time").to_numpy().tolist(), batch.column("_v").to_numpy(zero_copy_only=False).tolist(),
+                    counts.tolist(), is_probe.to_numpy(zero_copy_only=False).tolist()):
+                if new:
+                    values, queue = [], deque()
+                if not probe:
+                    if count:
+                        insort(values, value)
+                        if reach is not None:
+                            queue.append((time, value))
+                    continue
+                while queue and queue[0][0] < time - reach:
+                    del values[bisect_left(values, queue.popleft()[1])]
+                n = len(values)
+                medians.append(None if not n else values[n // 2] if n % 2 else 0.5 * values[n // 2 - 1] + 0.5 * values[n // 2])
+            probes = batch.filter(is_probe).drop_columns(["_v", "_second"])
+            yield probes.append_column("archive_median", pa.array(medians, pa.float64()))
+    return run
