@@ -32,8 +32,8 @@ BITMAP_BITS = 2**23          # one megabyte in every scan task, whatever the ben
 
 
 def text_key() -> Column:
-    """Key of a text's content; null counts as empty."""
-    return F.md5(F.coalesce("text", F.lit("")))
+    """64-bit key of a text's content; null counts as empty."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def _hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +123,7 @@ def index_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
             names=["term", "text_key", "positions"])
 
     postings = map_text(docs.select("text", text_key().alias("text_key")), run,
-                        "term bigint, text_key string, positions array<int>")
+                        "term bigint, text_key bigint, positions array<int>")
     return postings.dropDuplicates(["term", "text_key"])
 
 
@@ -132,12 +132,17 @@ def alignments(postings: DataFrame, items: DataFrame, rare: DataFrame) -> DataFr
 
     ``shift`` is the position in the text minus the place in the item; ``places`` are the
     rare words of the item found at that alignment; ``least`` is how many a phrase needs.
+    Texts with fewer different rare words of an item are left out before their positions are
+    listed.  All steps for a text and an item follow one shuffle.
     """
     wanted = rare.join(items.select("item_key", F.least(F.size("words"), F.lit(2)).alias("least")), "item_key")
-    return (postings.join(wanted, "term")
+    met = (postings.join(wanted, "term").groupBy("text_key", "item_key")
+           .agg(F.max("least").alias("least"), F.collect_list(F.struct("place", "positions")).alias("words"))
+           .filter(F.size("words") >= F.col("least")))
+    return (met.select("text_key", "item_key", "least", F.inline("words"))
             .select("text_key", "item_key", "least", "place", F.explode("positions").alias("position"))
-            .groupBy("text_key", "item_key", "least", (F.col("position") - F.col("place")).alias("shift"))
-            .agg(F.collect_set("place").alias("places")))
+            .groupBy("text_key", "item_key", (F.col("position") - F.col("place")).alias("shift"))
+            .agg(F.max("least").alias("least"), F.collect_set("place").alias("places")))
 
 
 def phrase_candidates(aligned: DataFrame, size: int = PHRASE_WORDS, slop: int = SLOP) -> DataFrame:
