@@ -29,9 +29,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item, word by word or reworded."""
     found = decontamination.find_benchmark(docs, read_table(spark, folder, "benchmark"), keep=COLUMNS)
-    return found.filter("n_hit = 0").select(*COLUMNS)
+    return found.filter("n_hit = 0 AND n_near = 0").select(*COLUMNS)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
