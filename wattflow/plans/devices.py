@@ -1,4 +1,4 @@
-"""What plugs and households do: their energy use, and the times when a plug is silent."""
+"""What plugs and households do: their energy use, high loads, and the times when a plug is silent."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from wattflow.config import PLUG_KEY, SECONDS_PER_DAY, UNIT_SCALE
 from wattflow.functions.slices import slice_start
 from wattflow.functions.units import units_sum, units_value
 from wattflow.operators import averages as avg
+from wattflow.operators import high_loads
 from wattflow.plans.averages import loads_of
-from wattflow.plans.sql_common import LOADS_SQL
+from wattflow.plans.sql_common import LOADS_SQL, exact_median_sql
 from wattflow.sources.tables import read_table
 
 WORK_PROPERTY = 0
@@ -69,6 +70,20 @@ def plug_outages(spark: SparkSession, folder: str, min_silence: int = 3600) -> D
         F.timestamp_seconds("silent_until").alias("silent_until"), "silent_seconds")
 
 
+def high_load_plug_share(spark: SparkSession, folder: str, windows: tuple[int, ...] = (1, 24)) -> DataFrame:
+    """What share of each house's plugs drew more than usual over the last hour and the last day?
+
+    A plug counts as high if its median load in the window lies above the median of all readings.
+    """
+    loads = loads_of(spark, folder).select("timestamp", "value", *PLUG_KEY)
+    latest = loads.agg(F.max("timestamp")).first()[0] or 0
+    medians = high_loads.overall_medians(loads, windows, latest - latest % high_loads.HOUR)
+    houses = high_loads.high_plugs(loads, medians, windows).groupBy(
+        *high_loads.WINDOW, "house_id", "overall_median").agg(F.count(F.lit(1)).alias("plugs"), F.count_if("is_high").alias("high_plugs"))
+    return houses.select("window_hours", F.timestamp_seconds("window_end").alias("window_end"), "house_id", "plugs", "high_plugs",
+                         (100 * F.col("high_plugs") / F.col("plugs")).alias("high_percent"), "overall_median")
+
+
 # --- DuckDB statements of the same results -------------------------------------------
 
 _UNITS = "sum(floor({0} * CAST(1e9 AS DOUBLE) + 0.5)::BIGINT)::BIGINT::DOUBLE / CAST(1e9 AS DOUBLE)"
@@ -103,3 +118,16 @@ SELECT house_id, household_id, plug_id, to_timestamp(t) AS silent_from, to_times
        coalesce(u, (SELECT max(timestamp) FROM readings)) - t AS silent_seconds
 FROM pairs WHERE silent_seconds > 3600
 """
+
+HIGH_LOAD_PLUG_SHARE_SQL = f"""
+WITH loads AS ({LOADS_SQL}),
+ends AS (
+  SELECT h AS window_hours, unnest(range((SELECT min(timestamp) // 3600 + 1 FROM loads), (SELECT max(timestamp) // 3600 + 2 FROM loads))) * 3600 AS t
+  FROM (SELECT unnest([1, 24]) AS h)),
+held AS (SELECT * FROM ends JOIN loads ON timestamp >= t - window_hours * 3600 AND timestamp < t),
+overall AS (SELECT window_hours, t, {exact_median_sql('value')} AS overall_median FROM held GROUP BY ALL),
+plugs AS (SELECT window_hours, t, house_id, household_id, plug_id, {exact_median_sql('value')} AS own FROM held GROUP BY ALL)
+SELECT window_hours, to_timestamp(t) AS window_end, house_id, count(*) AS plugs, count(*) FILTER (own > overall_median) AS high_plugs,
+       100 * count(*) FILTER (own > overall_median) / count(*) AS high_percent, overall_median
+FROM plugs JOIN overall USING (window_hours, t) GROUP BY ALL
+"""
