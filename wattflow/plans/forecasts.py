@@ -9,10 +9,12 @@ from wattflow.config import (DATASET_START, HOUSE_KEY, PLUG_KEY, TRAIN_END, UNIT
                              WINDOWS, key_columns)
 from wattflow.operators import averages as avg
 from wattflow.operators import forecasts as fc
+from wattflow.operators import load_model
 from wattflow.operators import medians as md
 from wattflow.plans.averages import loads_of
 from wattflow.plans.sql_common import (WINDOW_SIZES_SQL, exact_median_sql, house_sums_sql,
                                        plug_averages_sql)
+from wattflow.session import fresh_path
 
 
 def time_of_day_median(spark: SparkSession, folder: str, level: str,
@@ -55,6 +57,19 @@ def house_forecast_expected(spark: SparkSession, folder: str, **kw) -> DataFrame
     return expected_forecast(spark, folder, "house", **kw)
 
 
+def learned_load_forecast(spark: SparkSession, folder: str, train_end: int = TRAIN_END,
+                          windows=WINDOWS, scale=UNIT_SCALE) -> DataFrame:
+    """Forecasts of the test period by a load model learned on the training days, for plugs and houses."""
+    plugs = avg.plug_slice_averages(avg.with_split(loads_of(spark, folder), train_end), windows, scale, by=("split",)).drop("n")
+    both = plugs.withColumn("level", F.lit("plug")).unionByName(
+        avg.house_slice_sums(plugs, scale, by=("split",)).withColumn("level", F.lit("house")), allowMissingColumns=True)
+    path = fresh_path(spark, "forecast-inputs")
+    load_model.forecast_inputs(both).write.parquet(path)
+    inputs = spark.read.parquet(path)
+    found = load_model.learned_forecast(inputs, load_model.fit_weights(inputs))
+    return found.select("level", "window_size", F.timestamp_seconds("target").alias("timestamp"), *PLUG_KEY, "forecast_load")
+
+
 def archive_median(spark: SparkSession, folder: str, level: str,
                    dataset_start: int = DATASET_START, windows=WINDOWS,
                    scale=UNIT_SCALE) -> DataFrame:
