@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattflow.llm import (decontamination, language_model, near_duplicates, packing, personal_data,
@@ -204,6 +205,19 @@ def test_classifier_finds_toxic_and_poor_texts(spark):
     assert np.mean([scored[i] == (i % 5 > 0 and i % 7 > 0) for i in range(400, 600)]) > 0.95
 
 
+def test_columns_named_like_inner_ones(spark, docs):
+    names = ("spans", "component", "node", "class", "first_id", "text_key", "kind", "items")
+    clash = docs.select("*", *[F.lit(f"own {n}").alias(n) for n in names])
+    own = {n: f"own {n}" for n in names}
+    for r in near_duplicates.drop_near_duplicates(clash).collect():
+        assert {n: r[n] for n in names} == own
+    items = spark.createDataFrame([("a", BASE)], "item_id string, text string")
+    found = decontamination.find_benchmark(clash, items, keep=("doc_id", *names)).collect()
+    assert len(found) == len(TEXTS) and all({n: r[n] for n in names} == own for r in found)
+    for r in personal_data.find_personal_data(clash).collect():
+        assert r.spans == [] and r.component == "own component"
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert quality_rules.judge_quality(none).count() == 0

@@ -249,8 +249,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...]
                pa.array(n_near), pa.array(near_ids, pa.list_(pa.string()))],
             names=[*keep, "_n_words", "_n_hit", "_item_ids", "_hits", "_n_near", "_near_ids"])
 
-    d = docs.withColumn("text_key", text_key()).alias("d")
-    joined = (d.join(found.alias("f"), F.col("d.text_key") == F.col("f.text_key"), "left")
+    d = docs.withColumn("_text_key", text_key()).alias("d")
+    joined = (d.join(found.alias("f"), F.col("d._text_key") == F.col("f.text_key"), "left")
               .select(*[F.col(f"d.`{c}`") for c in keep], F.col("d.text").alias("_text"), F.col("f.items").alias("_items")))
     return map_text(joined, run, schema, text="_text").select(
         *[F.col(f"`{c}`") for c in keep],

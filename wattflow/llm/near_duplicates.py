@@ -230,26 +230,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     its id is the smallest ``doc_id`` in it.  Null and blank texts are classes of their own,
     one for each document.  Repeated rows are copies like any other.
     """
-    keyed = _with_class(docs.select("doc_id", "text"), similarity).select("doc_id", "class")
-    classes = keyed.filter("class is not null").groupBy("class").agg(
+    keyed = _with_class(docs.select("doc_id", "text"), similarity).select("doc_id", "_class")
+    classes = keyed.filter("_class is not null").groupBy("_class").agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return keyed.join(classes, "class", "left").select(
+    return keyed.join(classes, "_class", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"))
 
 
 def _with_class(docs: DataFrame, similarity: float) -> DataFrame:
-    """``docs`` with ``class``: the key of each text's class, null for blank texts."""
-    parts = checkpointed(linked_texts(docs, similarity))
+    """``docs`` with ``_class``: the key of each text's class, null for blank texts."""
+    parts = checkpointed(linked_texts(docs, similarity)).toDF("_node", "_component")
     node = F.when(F.col("text").rlike(r"[^\x20\x09-\x0D]"), _content_key())
-    return (docs.withColumn("node", node).join(parts, "node", "left")
-            .withColumn("class", F.coalesce("component", "node")).drop("node", "component"))
+    return (docs.withColumn("_node", node).join(parts, "_node", "left")
+            .withColumn("_class", F.coalesce("_component", "_node")).drop("_node", "_component"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class, that with the smallest ``doc_id``; blank texts stay."""
     columns = docs.columns
     keyed = _with_class(docs, similarity)
-    first = keyed.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("first_id"))
-    kept = keyed.join(first, "class").filter(F.col("doc_id").eqNullSafe(F.col("first_id"))).dropDuplicates(["class"])
-    return kept.select(columns).union(keyed.filter("class is null").select(columns))
+    first = keyed.filter("_class is not null").groupBy("_class").agg(F.min("doc_id").alias("_first_id"))
+    kept = keyed.join(first, "_class").filter(F.col("doc_id").eqNullSafe(F.col("_first_id"))).dropDuplicates(["_class"])
+    return kept.select(columns).union(keyed.filter("_class is null").select(columns))

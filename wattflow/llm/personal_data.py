@@ -146,7 +146,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Offsets count code points, ``stop`` is exclusive.  Kinds are ranked as in ``KINDS``;
     ``secret``, found by learned patterns, comes last.  Null and empty texts have no spans,
-    repeated rows have the same ones.
+    repeated rows have the same ones, no documents give no rows.  A column ``spans`` of
+    ``docs`` is replaced.
     """
     candidates = checkpointed(find_candidates(docs))
     fixed = candidates.filter("kind is not null").select("text_key", "kind", "start", "stop")
@@ -154,10 +155,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                .select("text_key", F.lit(SECRET).alias("kind"), "start", "stop"))
     rank = F.array_position(F.array(*[F.lit(k) for k in (*KINDS, SECRET)]), F.col("kind"))
     spans = (fixed.union(learned).groupBy(F.col("text_key").alias("_key"))
-             .agg(F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "stop"))).alias("spans")))
-    none = F.array().cast(spans.schema["spans"].dataType)
+             .agg(F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "stop"))).alias("_spans")))
+    none = F.array().cast(spans.schema["_spans"].dataType)
     return (docs.withColumn("_own", _content_key()).join(spans, F.col("_own") == F.col("_key"), "left")
-            .withColumn("spans", F.coalesce("spans", none)).drop("_own", "_key"))
+            .withColumn("spans", F.coalesce("_spans", none)).drop("_own", "_key", "_spans"))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
