@@ -37,10 +37,9 @@ def online_forecast(averages: DataFrame, key: Sequence[str],
     splitting the slices first would put a different filter below each branch
     and make Spark aggregate the readings once per branch.
     """
-    history = averages if history is None else history
     warm = F.col("slice") < F.lit(int(dataset_start) + SECONDS_PER_DAY)
-    medians = archive_median(history, key, dataset_start,
-                             slices=averages.select("window_size", "slice", *key, "average_load"),
+    medians = archive_median(averages if history is None else history, key, dataset_start,
+                             slices=None if history is None else averages,
                              lookback_days=lookback_days, carry=("average_load",))
     blended = (F.col("average_load") + F.col("archive_median")) / F.lit(2)
     return (medians

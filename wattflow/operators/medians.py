@@ -23,9 +23,8 @@ from bisect import bisect_left, insort
 from collections import deque
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,49 +56,43 @@ def archive_median(averages: DataFrame, key: Sequence[str],
     ``carry`` names columns of ``slices`` passed through to the output, which
     saves joining the result back to them.
     """
-    if slices is None:
-        slices = averages.select("window_size", "slice", *key)
     # Slices before ``dataset_start`` are nulled rather than filtered out: a
     # filter on the slice would be pushed below the aggregation that produced
     # ``averages`` and give the history a plan of its own, while an unfiltered
     # history shares its shuffle with probes drawn from the same averages.
-    counted = F.when(F.col("slice") >= F.lit(int(dataset_start)), F.col("average_load"))
-    history = (averages
-               .select("window_size", *key, F.col("slice").alias("_time"),
-                       counted.alias("_v"),
-                       F.lit(None).cast("bigint").alias("_probe"),
-                       *[F.lit(None).cast(slices.schema[c].dataType).alias(c) for c in carry]))
-    probes = slices.select("window_size", *key,
-                           forecast_target("slice").alias("_time"),
-                           F.lit(None).cast("double").alias("_v"),
-                           F.col("slice").alias("_probe"), *carry)
+    source = averages if slices is None else slices
+    fields = ("_time", "_v", "_probe", *carry)
+    past = [F.col("slice"), F.when(F.col("slice") >= F.lit(int(dataset_start)), F.col("average_load")),
+            F.lit(None).cast("bigint"), *[F.lit(None).cast(source.schema[c].dataType) for c in carry]]
+    asked = [forecast_target("slice"), F.lit(None).cast("double"), F.col("slice"), *[F.col(c) for c in carry]]
+    past, asked = ([c.alias(name) for c, name in zip(row, fields)] for row in (past, asked))
+    if slices is None:                                       # both rows of a slice stay in its partition
+        both = averages.select("window_size", *key, F.inline(F.array(F.struct(*past), F.struct(*asked))))
+    else:
+        both = averages.select("window_size", *key, *past).unionByName(slices.select("window_size", *key, *asked))
     group = ["window_size", *key, "_second"]
-    both = history.unionByName(probes).withColumn("_second", second_of_day("_time"))
     # A probe comes before the history of its own day, which it must not see.
-    ordered = both.repartition(*group).sortWithinPartitions(*group, "_time", F.col("_probe").isNull())
-    result = T.StructType([*both.drop("_v", "_second").schema.fields, T.StructField("archive_median", T.DoubleType())])
-    return (ordered.mapInArrow(_running_medians(group, lookback_days), result)
+    in_time = Window.partitionBy(*group).orderBy("_time", F.col("_probe").isNull())
+    ordered = both.withColumn("_second", second_of_day("_time")).withColumn("_place", F.row_number().over(in_time))
+    result = T.StructType([*both.drop("_v").schema.fields, T.StructField("archive_median", T.DoubleType())])
+    return (ordered.drop("_second").mapInArrow(_running_medians(lookback_days), result)
             .select("window_size", F.col("_probe").alias("slice"), *key,
                     F.col("_time").alias("target"), "archive_median", *carry))
 
 
-def _running_medians(group: Sequence[str], lookback_days: int | None):
-    """Function over sorted batches: the probe rows with the median of the values before them in their group."""
+def _running_medians(lookback_days: int | None):
+    """Function over sorted batches: the probe rows with the median of the values before them in their group.
+
+    A group begins at each ``_place`` 1.
+    """
     reach = None if lookback_days is None else int(lookback_days) * SECONDS_PER_DAY
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, values, queue = None, [], deque()              # sorted values; with a reach, also in order of time
+        values, queue = [], deque()              # sorted values; with a reach, also in order of time
         for batch in batches:
             if not batch.num_rows:
                 continue
-            keys = [part.to_numpy(zero_copy_only=False) for c in group
-                    for part in (batch.column(c).fill_null(0), batch.column(c).is_valid())]
-            starts = np.zeros(batch.num_rows, dtype=bool)
-            for k in keys:
-                starts[1:] |= k[1:] != k[:-1]
-            first = [k[0] for k in keys]
-            starts[0] = first != last
-            last = [k[-1] for k in keys]
+            starts = batch.column("_place").to_numpy() == 1
             is_probe = batch.column("_probe").is_valid()
             counts = batch.column("_v").is_valid().to_numpy(zero_copy_only=False)
             medians = []
@@ -118,6 +111,6 @@ def _running_medians(group: Sequence[str], lookback_days: int | None):
                     del values[bisect_left(values, queue.popleft()[1])]
                 n = len(values)
                 medians.append(None if not n else values[n // 2] if n % 2 else 0.5 * values[n // 2 - 1] + 0.5 * values[n // 2])
-            probes = batch.filter(is_probe).drop_columns(["_v", "_second"])
+            probes = batch.filter(is_probe).drop_columns(["_v", "_place"])
             yield probes.append_column("archive_median", pa.array(medians, pa.float64()))
     return run
