@@ -13,7 +13,7 @@ from wattflow.plans.averages import loads_of
 from wattflow.plans.forecasts import (_level_sql, exact_median_sql, expected_forecast_sql, online_forecast,
                                       online_forecast_sql)
 from wattflow.plans.sql_common import house_sums_sql, plug_averages_sql
-from wattflow.session import checkpointed, fresh_path
+from wattflow.session import checkpointed, dealt, fresh_path
 from wattflow.schemas import HOUSE_AVERAGE, HOUSE_FORECAST, PLUG_AVERAGE, PLUG_FORECAST
 from wattflow.sources.stores import insert_if_absent, read_store
 from wattflow.sources.tables import read_table
@@ -174,7 +174,8 @@ def forecast_from_stored_history(spark: SparkSession, folder: str, level: str =
     new_slices = avg.slice_averages(loads_of(spark, folder), level, windows, scale)
     insert_if_absent(avg.as_average_table(new_slices), store_path, _average_key(level),
                      "average_load", unique_keys=True)
-    history = avg.from_average_table(read_store(spark, store_path, AVERAGES[level]))
+    # Dealt as the new slices are, so that these need not be shuffled again to meet it.
+    history = dealt(avg.from_average_table(read_store(spark, store_path, AVERAGES[level])), *key)
     out = avg.as_average_table(fc.online_forecast(new_slices, key, dataset_start, history=history),
                                value="forecast_load")
     insert_if_absent(out, forecast_path, _average_key(level), "forecast_load", unique_keys=True)
