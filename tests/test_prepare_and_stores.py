@@ -101,3 +101,16 @@ def test_backfill_rerun_changes_nothing(spark):
     assert twice.count() == once.count()
     assert once.filter(F.col("out_table").startswith("house")).filter(
         F.col("plug_id").isNotNull()).count() == 0
+
+
+def test_house_forecasts_from_stored_history_sum_the_readings_once(spark, monkeypatch):
+    inserted, insert = [], stores.insert_if_absent
+
+    def noted(new, *args, **kw):
+        inserted.append(new.inputFiles())
+        insert(new, *args, **kw)
+
+    monkeypatch.setattr(stores, "insert_if_absent", noted)
+    assert stores.house_forecast_from_stored_history(spark, data_folder("sf0.001")).count() > 0
+    assert len(inserted) == 3                # stored averages, new averages, forecasts
+    assert not [file for files in inserted for file in files if "/readings.parquet" in file]

@@ -172,6 +172,12 @@ def forecast_from_stored_history(spark: SparkSession, folder: str, level: str =
     forecast_path = forecast_path or fresh_path(spark, f"{level}-forecast-store")
     seed_store(stored_averages(spark, folder, level), store_path, level)
     new_slices = avg.slice_averages(loads_of(spark, folder), level, windows, scale)
+    if level == "house":
+        # House slices are few next to the minutes of all plugs, so keeping them in a table
+        # costs less than summing the readings once for the store and again for the forecasts.
+        new_path = fresh_path(spark, "new-house-slices")
+        new_slices.write.parquet(new_path)
+        new_slices = spark.read.schema(new_slices.schema).parquet(new_path)
     insert_if_absent(avg.as_average_table(new_slices), store_path, _average_key(level),
                      "average_load", unique_keys=True)
     # Dealt as the new slices are, so that these need not be shuffled again to meet it.
